@@ -77,13 +77,20 @@ class NetworkSpec:
 DEFAULT_SPEC = NetworkSpec()
 
 
-def init_params(spec: NetworkSpec, seed: int) -> dict[str, np.ndarray]:
-    """He-uniform kernels for the ReLU layers, Glorot-uniform for the output layer, zero biases."""
+def init_params(spec: NetworkSpec, seed: int, input_range: float = 255.0) -> dict[str, np.ndarray]:
+    """He-uniform kernels for the ReLU layers, Glorot-uniform for the output layer, zero biases.
+
+    The convolution kernel's range is divided by the magnitude of its inputs
+    (``input_range * input_scale``; 255 for unscaled pixels), which keeps the
+    first layer's outputs of order one whatever the pixel scale. For inputs
+    already scaled to [0, 1] this is plain He-uniform.
+    """
     rng = np.random.default_rng(seed)
     shapes = spec.shapes()
     k = spec.kernel
     fan_conv = k * k * spec.channels
-    lim_conv = np.sqrt(6.0 / fan_conv)
+    magnitude = max(input_range * spec.input_scale, 1.0)
+    lim_conv = np.sqrt(6.0 / fan_conv) / magnitude
     lim_hidden = np.sqrt(6.0 / spec.flat_size)
     lim_out = np.sqrt(6.0 / (spec.hidden + spec.classes))
     return {
