@@ -67,7 +67,7 @@ def data_ok(data: str | Column = "data", size: int = IMAGE_SIZE) -> Column:
 def unwrap_label(y_true: str | Column = "y_true", num_classes: int = NUM_CLASSES) -> Column:
     """The single element of a one-element label array as an int, when it is a whole class index."""
     y = col_of(y_true)
-    v = y.getItem(0)
+    v = F.get(y, 0)
     ok = (
         y.isNotNull()
         & (F.size(y) == 1)
@@ -104,11 +104,11 @@ def top_margin(p: str | Column = "prediction", n: int = NUM_CLASSES) -> Column:
     """Largest value minus the second largest (0 when the top two tie)."""
     v = col_of(p)
     srt = F.sort_array(v, asc=False)
-    return F.when(vector_ok(v, n), srt.getItem(0) - srt.getItem(1))
+    return F.when(vector_ok(v, n), F.get(srt, 0) - F.get(srt, 1))
 
 
 def prob_of(p: str | Column, idx: str | Column) -> Column:
-    return F.element_at(col_of(p), col_of(idx) + 1)
+    return F.get(col_of(p), col_of(idx))
 
 
 def softmax(logits: str | Column) -> Column:

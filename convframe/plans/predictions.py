@@ -396,7 +396,7 @@ def prediction_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     daily = ev.groupBy("model_id", "day").agg(F.count("*").alias("n"), *per_class)
     daily = daily.select("model_id", "day", "n", F.array(*[F.col(f"c{c}") for c in range(NUM_CLASSES)]).alias("counts"))
     overall = daily.groupBy("model_id").agg(
-        F.sum("n").alias("m_n"), *[F.sum(F.col("counts")[c]).alias(f"m{c}") for c in range(NUM_CLASSES)]
+        F.sum("n").alias("m_n"), *[F.sum(F.get(F.col("counts"), c)).alias(f"m{c}") for c in range(NUM_CLASSES)]
     ).select("model_id", "m_n", F.array(*[F.col(f"m{c}") for c in range(NUM_CLASSES)]).alias("m_counts"))
     j = daily.join(overall, "model_id")
     tv = 0.5 * F.aggregate(
@@ -428,7 +428,7 @@ FROM t GROUP BY model_id, day, dn"""
 def model_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered models ranked by accuracy on their current logged predictions, with log loss."""
     pairs = prediction_pairs(spark, data_dir)
-    p_label = F.element_at("prediction", F.col("label") + 1).cast("double")
+    p_label = F.get(F.col("prediction"), F.col("label")).cast("double")
     loss = F.when(F.col("usable"), -F.log(F.greatest(p_label, F.lit(1e-7))))
     stats = pairs.groupBy("model_id").agg(
         F.count("*").alias("pairs"), F.count_if("correct").alias("n_correct"), F.avg(loss).alias("log_loss")

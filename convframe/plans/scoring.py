@@ -139,7 +139,7 @@ def _test_logits(spark: SparkSession, data_dir: str, model_id: int, extra: list[
     z = forward_pass(
         imgs, model, "pixels", "logits", keep=["image_id", "label", *(extra or [])], out_type="double"
     )
-    loss = logsumexp("logits") - F.element_at("logits", F.col("label") + 1)
+    loss = logsumexp("logits") - F.get(F.col("logits"), F.col("label"))
     pred = (F.array_position("logits", F.array_max("logits")) - 1).cast("int")
     return z.withColumn("loss", loss).withColumn("predicted_class", pred)
 

@@ -147,7 +147,7 @@ def restart_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # A run has a handful of attempts, so sorting them per run is cheap.
     runs = per_attempt.groupBy("run_id").agg(
         F.sort_array(F.collect_list(F.struct("attempt", "first_at", "last_at", "min_epoch")), asc=False).alias("a")
-    ).where(F.col("a")[0]["attempt"] >= 2)
+    ).where(F.get(F.col("a"), 0)["attempt"] >= 2)
     repeated = (
         steps.groupBy("run_id", "epoch", "step")
         .agg(F.count_distinct("attempt").alias("k"))
@@ -156,10 +156,10 @@ def restart_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     out = runs.join(repeated, "run_id", "left").select(
         "run_id",
-        F.col("a")[0]["attempt"].alias("attempts"),
-        F.col("a")[0]["min_epoch"].alias("resumed_epoch"),
+        F.get(F.col("a"), 0)["attempt"].alias("attempts"),
+        F.get(F.col("a"), 0)["min_epoch"].alias("resumed_epoch"),
         F.coalesce(F.col("repeated_steps"), F.lit(0)).alias("repeated_steps"),
-        seconds_between(F.col("a")[0]["first_at"], F.col("a")[1]["last_at"]).alias("downtime_s"),
+        seconds_between(F.get(F.col("a"), 0)["first_at"], F.get(F.col("a"), 1)["last_at"]).alias("downtime_s"),
     )
     return out
 

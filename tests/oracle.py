@@ -44,11 +44,11 @@ def _norm(v):
     return v
 
 
-def _close(a, b, rel=1e-6, abs_=1e-6) -> bool:
+def values_close(a, b, rel=1e-6, abs_=1e-6) -> bool:
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, tuple) and isinstance(b, tuple):
-        return len(a) == len(b) and all(_close(x, y, rel, abs_) for x, y in zip(a, b))
+        return len(a) == len(b) and all(values_close(x, y, rel, abs_) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
@@ -77,4 +77,4 @@ def assert_same(spark_df, con, sql: str, key: list[str] | None = None, rel: floa
     g = sorted(rows_of(got, cols), key=lambda r: repr([r[cols.index(k)] for k in key]))
     e = sorted(rows_of(exp, cols), key=lambda r: repr([r[cols.index(k)] for k in key]))
     for a, b in zip(g, e):
-        assert _close(a, b, rel, abs_), f"mismatch:\n spark={a}\n duck ={b}"
+        assert values_close(a, b, rel, abs_), f"mismatch:\n spark={a}\n duck ={b}"
