@@ -38,13 +38,27 @@ def label_ok(label: str | Column) -> Column:
     return lab.isNotNull() & (lab >= 0) & (lab <= NUM_CLASSES - 1)
 
 
+def has_null_element(arr: str | Column) -> Column:
+    """True when a non-null array holds a null element (built-in functions, no per-element lambda)."""
+    a = col_of(arr)
+    return F.size(F.array_compact(a)) != F.size(a)
+
+
+def has_nan_element(arr: str | Column) -> Column:
+    """True when a float array holds a NaN (Spark orders NaN above every number)."""
+    return F.isnan(F.array_max(col_of(arr)))
+
+
+def out_of_range(arr: str | Column, lo: float = 0, hi: float = 255) -> Column:
+    a = col_of(arr)
+    return (F.array_min(a) < lo) | (F.array_max(a) > hi)
+
+
 def pixels_ok(pixels: str | Column = "pixels", size: int = IMAGE_SIZE) -> Column:
     """True when the array holds exactly ``size`` non-null values in 0-255."""
     p = col_of(pixels)
     return F.coalesce(
-        p.isNotNull()
-        & (F.size(p) == size)
-        & F.forall(p, lambda v: v.isNotNull() & (v >= 0) & (v <= 255)),
+        p.isNotNull() & (F.size(p) == size) & ~has_null_element(p) & ~out_of_range(p),
         F.lit(False),
     )
 
@@ -57,9 +71,7 @@ def data_ok(data: str | Column = "data", size: int = IMAGE_SIZE) -> Column:
     """Staged float feature vector usable for scoring: ``size`` values, none null or NaN, all 0-255."""
     d = col_of(data)
     return F.coalesce(
-        d.isNotNull()
-        & (F.size(d) == size)
-        & F.forall(d, lambda v: v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v <= 255)),
+        d.isNotNull() & (F.size(d) == size) & ~has_null_element(d) & ~has_nan_element(d) & ~out_of_range(d),
         F.lit(False),
     )
 
@@ -84,7 +96,7 @@ def vector_ok(p: str | Column = "prediction", n: int = NUM_CLASSES) -> Column:
     """A probability vector is usable when it has ``n`` elements, none null or NaN."""
     v = col_of(p)
     return F.coalesce(
-        v.isNotNull() & (F.size(v) == n) & F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x)),
+        v.isNotNull() & (F.size(v) == n) & ~has_null_element(v) & ~has_nan_element(v),
         F.lit(False),
     )
 

@@ -115,19 +115,27 @@ def conv2d(x: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> np.ndarray:
     """Valid cross-correlation: y[r,c,f] = b[f] + sum x[r+i, c+j, ch] * k[i, j, ch, f]."""
     k = kernel.shape[0]
     p = patches(x, k)
-    return p @ kernel.reshape(-1, kernel.shape[-1]) + bias
+    out = p.reshape(-1, p.shape[-1]) @ kernel.reshape(-1, kernel.shape[-1]) + bias
+    return out.reshape(*p.shape[:-1], kernel.shape[-1])
 
 
 def relu(x: np.ndarray) -> np.ndarray:
     return np.maximum(x, 0)
 
 
+def _pool_views(a: np.ndarray, pool: int) -> list[np.ndarray]:
+    """Strided views of each position of the pool x pool blocks, in row-major order."""
+    ph, pw = a.shape[1] // pool, a.shape[2] // pool
+    return [a[:, i : ph * pool : pool, j : pw * pool : pool, :] for i in range(pool) for j in range(pool)]
+
+
 def max_pool2d(a: np.ndarray, pool: int = 2) -> np.ndarray:
     """Max of each pool x pool block per channel, stride pool; odd edges dropped."""
-    b, h, w, c = a.shape
-    ph, pw = h // pool, w // pool
-    a = a[:, : ph * pool, : pw * pool, :]
-    return a.reshape(b, ph, pool, pw, pool, c).max(axis=(2, 4))
+    views = _pool_views(a, pool)
+    out = views[0].copy()
+    for v in views[1:]:
+        np.maximum(out, v, out=out)
+    return out
 
 
 def dense(x: np.ndarray, kernel: np.ndarray, bias: np.ndarray) -> np.ndarray:
@@ -185,13 +193,10 @@ def loss_and_grads(params: dict, flat: np.ndarray, y: np.ndarray, spec: NetworkS
     kk = spec.kernel
     p = patches(x, kk)
     kmat = params["conv_kernel"].reshape(-1, spec.filters)
-    v = p @ kmat + params["conv_bias"]
+    v = (p.reshape(-1, p.shape[-1]) @ kmat + params["conv_bias"]).reshape(*p.shape[:-1], spec.filters)
     a = relu(v)
     pool = spec.pool
-    ph, pw = spec.pool_h, spec.pool_w
-    ac = a[:, : ph * pool, : pw * pool, :]
-    blocks = ac.reshape(n, ph, pool, pw, pool, spec.filters)
-    m4 = blocks.max(axis=(2, 4))
+    m4 = max_pool2d(a, pool)
     m = m4.reshape(n, -1)
     hpre = m @ params["hidden_kernel"] + params["hidden_bias"]
     h = relu(hpre)
@@ -210,16 +215,19 @@ def loss_and_grads(params: dict, flat: np.ndarray, y: np.ndarray, spec: NetworkS
     dh = (dz @ params["output_kernel"].T) * (hpre > 0)
     g["hidden_kernel"] = m.T @ dh
     g["hidden_bias"] = dh.sum(axis=0)
-    dm = (dh @ params["hidden_kernel"].T).reshape(n, ph, pw, spec.filters)
-
-    # Route each pooled gradient to the first maximum of its block.
-    order = blocks.transpose(0, 1, 3, 5, 2, 4).reshape(n, ph, pw, spec.filters, pool * pool)
-    first = order.argmax(axis=-1)
-    routed = (first[..., None] == np.arange(pool * pool)) * dm[..., None]
-    da_c = routed.reshape(n, ph, pw, spec.filters, pool, pool).transpose(0, 1, 4, 2, 5, 3)
-    da = np.zeros_like(a)
-    da[:, : ph * pool, : pw * pool, :] = da_c.reshape(n, ph * pool, pw * pool, spec.filters)
-    dv = da * (v > 0)
+    dm = (dh @ params["hidden_kernel"].T).reshape(m4.shape)
+
+    # Route each pooled gradient to the first maximum of its block; ReLU passes
+    # it only where the convolution output was above 0 (then the maximum is too).
+    dm = dm * (m4 > 0)
+    dv = np.zeros_like(v)
+    taken = np.zeros(m4.shape, dtype=bool)
+    ph, pw = spec.pool_h, spec.pool_w
+    for k, view in enumerate(_pool_views(a, pool)):
+        hit = (view == m4) & ~taken
+        taken |= hit
+        i, j = divmod(k, pool)
+        dv[:, i : ph * pool : pool, j : pw * pool : pool, :] = dm * hit
     g["conv_kernel"] = (p.reshape(-1, p.shape[-1]).T @ dv.reshape(-1, spec.filters)).reshape(
         params["conv_kernel"].shape
     )
@@ -254,11 +262,18 @@ def adam_update(
     t = state.t
     lr_t = lr * np.sqrt(1.0 - beta2**t) / (1.0 - beta1**t)
     for k in params:
-        g = grads[k].astype(params[k].dtype, copy=False)
+        w = params[k]
+        g = np.asarray(grads[k], dtype=w.dtype)
         m = state.m[k]
         v = state.v[k]
         m *= beta1
         m += (1.0 - beta1) * g
         v *= beta2
-        v += (1.0 - beta2) * (g * g)
-        params[k] -= (lr_t * m / (np.sqrt(v) + eps)).astype(params[k].dtype, copy=False)
+        g2 = np.square(g)
+        g2 *= 1.0 - beta2
+        v += g2
+        step = np.sqrt(v)
+        step += eps
+        np.divide(m, step, out=step)
+        step *= lr_t
+        w -= step

@@ -344,7 +344,7 @@ RESCORING_CHANGES_SQL = r"""
 WITH r AS (SELECT DISTINCT * FROM prediction_log),
 g AS (
   SELECT image_id, model_id, count(DISTINCT scored_at) AS scores, min(scored_at) AS first_at,
-    max(scored_at) AS last_at, arg_min(prediction, scored_at) AS f, arg_max(prediction, scored_at) AS l
+    max(scored_at) AS last_at, arg_min_null(prediction, scored_at) AS f, arg_max_null(prediction, scored_at) AS l
   FROM r GROUP BY 1, 2 HAVING count(DISTINCT scored_at) >= 2),
 u AS (
   SELECT *,

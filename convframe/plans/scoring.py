@@ -12,7 +12,15 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convframe.functions.columns import IMAGE_SIZE, logsumexp, reshape_hwc, unwrap_label
+from convframe.functions.columns import (
+    IMAGE_SIZE,
+    has_nan_element,
+    has_null_element,
+    logsumexp,
+    out_of_range,
+    reshape_hwc,
+    unwrap_label,
+)
 from convframe.operators.scoring import forward_pass, score
 from convframe.session import work_dir
 from convframe.sources.images import valid_current_images
@@ -28,9 +36,9 @@ def staged_reason(data: str = "data", size: int = IMAGE_SIZE) -> F.Column:
     return (
         F.when(d.isNull(), F.lit("null_data"))
         .when(F.size(d) != size, F.lit("bad_length"))
-        .when(F.exists(d, lambda v: v.isNull()), F.lit("null_value"))
-        .when(F.exists(d, lambda v: F.isnan(v)), F.lit("nan_value"))
-        .when(F.exists(d, lambda v: (v < 0) | (v > 255)), F.lit("out_of_range"))
+        .when(has_null_element(d), F.lit("null_value"))
+        .when(has_nan_element(d), F.lit("nan_value"))
+        .when(out_of_range(d), F.lit("out_of_range"))
     )
 
 

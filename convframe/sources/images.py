@@ -20,7 +20,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convframe.functions.columns import IMAGE_SIZE, label_ok, norm_text, shape_ok, split_ok
+from convframe.functions.columns import (
+    IMAGE_SIZE,
+    has_null_element,
+    label_ok,
+    norm_text,
+    out_of_range,
+    shape_ok,
+    split_ok,
+)
 from convframe.sources.tables import read_table
 
 REASONS = ["bad_split", "bad_label", "null_pixels", "bad_length", "null_pixel_value", "pixel_out_of_range"]
@@ -35,8 +43,8 @@ def invalid_reason() -> Column:
         .when(~label_ok("label"), F.lit("bad_label"))
         .when(px.isNull(), F.lit("null_pixels"))
         .when((F.size(px) != IMAGE_SIZE) | ~shape_ok(), F.lit("bad_length"))
-        .when(F.exists(px, lambda v: v.isNull()), F.lit("null_pixel_value"))
-        .when(F.exists(px, lambda v: (v < 0) | (v > 255)), F.lit("pixel_out_of_range"))
+        .when(has_null_element(px), F.lit("null_pixel_value"))
+        .when(out_of_range(px), F.lit("pixel_out_of_range"))
     )
 
 

@@ -113,13 +113,15 @@ def load_model_tables(registry: DataFrame, weights: DataFrame, model_id: int) ->
         weights.where(F.col("model_id") == model_id)
         .select("tensor", "values")
         .dropDuplicates(["tensor"])
-        .collect()
+        .toArrow()
     )
     shapes = spec.shapes()
     params = {}
-    for r in tensors:
-        if r["tensor"] in shapes:
-            params[r["tensor"]] = np.asarray(r["values"], dtype=np.float32).reshape(shapes[r["tensor"]])
+    for i in range(tensors.num_rows):
+        name = tensors.column("tensor")[i].as_py()
+        if name in shapes:
+            vals = tensors.column("values")[i].values.to_numpy(zero_copy_only=False)
+            params[name] = np.asarray(vals, dtype=np.float32).reshape(shapes[name]).copy()
     missing = [t for t in TENSOR_NAMES if t not in params]
     if missing:
         raise ModelError(f"model {model_id}: missing_tensor {missing}")
