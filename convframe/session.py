@@ -29,6 +29,10 @@ def build_session(master: str = "local[8]", app: str = "convframe", extra: dict
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "16g")
         .config("spark.python.worker.reuse", "true")
+        # Spark runs one task per core, so each Python worker's BLAS gets one thread.
+        .config("spark.executorEnv.OPENBLAS_NUM_THREADS", "1")
+        .config("spark.executorEnv.OMP_NUM_THREADS", "1")
+        .config("spark.executorEnv.MKL_NUM_THREADS", "1")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
