@@ -41,13 +41,15 @@ def expected_shapes(spec: NetworkSpec = DEFAULT_SPEC) -> dict[str, list[int]]:
 def weight_checks(registry: DataFrame, weights: DataFrame, spec: NetworkSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per model id in either table: registered, tensors, params, ok, reason.
 
-    Reads only ``shape`` and the length of ``values``; identical repeated
+    Reads only ``shape``, the length of ``values`` and a hash of them; identical repeated
     weight rows count once, and one name with two different rows conflicts.
     """
     shapes = expected_shapes(spec)
-    w = weights.dropDuplicates(["model_id", "tensor", "shape", "values"]).select(
-        "model_id", "tensor", "shape", F.size("values").alias("n_values")
-    )
+    # Rows are compared by shape, length and a 64-bit hash of their values, so
+    # the arrays themselves never cross the shuffle.
+    w = weights.select(
+        "model_id", "tensor", "shape", F.size("values").alias("n_values"), F.xxhash64("values").alias("vh")
+    ).dropDuplicates(["model_id", "tensor", "shape", "n_values", "vh"])
     shape_map = F.create_map(*[x for k, v in shapes.items() for x in (F.lit(k), F.array(*[F.lit(d) for d in v]))])
     prod = F.aggregate("shape", F.lit(1).cast("long"), lambda acc, d: acc * d)
     w = w.withColumn("exp_shape", shape_map[F.col("tensor")]).withColumn("prod", prod)
