@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convframe.functions.columns import norm_text, seconds_between
+from convframe.operators.ordered import trailing_mean
 from convframe.sources.images import latest_by
 from convframe.sources.tables import read_table
 
@@ -75,8 +76,8 @@ def loss_moving_average(spark: SparkSession, data_dir: str, window: int = 50) ->
     per_step = k.groupBy("run_id", "epoch", "step").agg(
         F.sum(F.when(ok, F.col("loss_sum"))).alias("_ls"), F.sum(F.when(ok, F.col("n"))).alias("_ln")
     ).select("run_id", "epoch", "step", F.when(F.col("_ln") > 0, F.col("_ls") / F.col("_ln")).alias("step_loss"))
-    w = Window.partitionBy("run_id").orderBy("epoch", "step").rowsBetween(-(window - 1), 0)
-    return per_step.withColumn("avg_loss", F.avg("step_loss").over(w))
+    # A trailing window per run, computed on range partitions so a long run spreads over many tasks.
+    return trailing_mean(per_step, "run_id", ["epoch", "step"], "step_loss", window, "avg_loss")
 
 
 LOSS_MOVING_AVERAGE_SQL = "WITH" + KEPT_SQL + """,
