@@ -57,3 +57,23 @@ def test_hot_pixel_group_is_whole(spark, tmp_path):
     spark.createDataFrame(rows, IMAGES).write.parquet(str(tmp_path / "images.parquet"))
     groups = similarity.duplicate_pixel_groups(spark, str(tmp_path)).collect()
     assert len(groups) == 3000 and {g.group_size for g in groups} == {3000} and {g.group_id for g in groups} == {0}
+
+
+def test_crowded_lsh_bucket_is_split(spark, sf0001):
+    import bruteforce as B
+    from convframe.plans import similarity
+
+    ids, _, x = B.current_valid(sf0001)
+    uniq = {}
+    for i, row in zip(ids, x):
+        uniq.setdefault(row.tobytes(), i)
+    keep = np.isin(ids, list(uniq.values()))
+    ids, x = ids[keep], x[keep]
+    thr = 3_000_000
+    d = (x**2).sum(1)[:, None] + (x**2).sum(1)[None, :] - 2 * x @ x.T
+    true = {(min(ids[i], ids[j]), max(ids[i], ids[j])): int(round(d[i, j]))
+            for i, j in zip(*np.triu_indices(len(ids), 1)) if d[i, j] <= thr}
+    got = similarity.near_duplicate_images(spark, sf0001, thr, max_block=16).collect()
+    pairs = {(r.image_a, r.image_b): r.distance for r in got}
+    assert len(pairs) == len(got) and all(true.get(k) == v for k, v in pairs.items())
+    assert len(pairs) >= 0.9 * len(true)
