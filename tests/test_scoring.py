@@ -114,3 +114,20 @@ def test_incremental_scoring_appends_once(spark, sf001, tmp_path):
     first = scoring.incremental_scoring(spark, sf001, model_id=2, log_dir=log_dir).count()
     assert first > 0
     assert scoring.incremental_scoring(spark, sf001, model_id=2, log_dir=log_dir).count() == 0
+
+
+def test_upsert_merge_is_idempotent(spark, sf001, tmp_path):
+    from convframe.functions.columns import norm_text
+    from convframe.plans import images
+    from convframe.sources.tables import read_table
+
+    target = str(tmp_path / "target")
+    first = images.upsert_image_versions(spark, sf001, target_dir=target).orderBy("image_id").collect()
+    batch = read_table(spark, sf001, "images").select(
+        "image_id", F.col("label").cast("int").alias("label"), norm_text("split").alias("split"), "ingested_at"
+    ).where(F.col("ingested_at") >= F.to_timestamp(F.lit(images.DEFAULT_CUTOFF)))
+    images.merge_batch(spark, batch, target)
+    again = spark.read.parquet(target).drop("bucket").select(
+        "image_id", "label", "split", "ingested_at", "versions"
+    ).orderBy("image_id").collect()
+    assert [tuple(r)[:5] for r in first] == [tuple(r) for r in again]
