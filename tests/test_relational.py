@@ -27,7 +27,8 @@ JOBS = {
     "models": ["validate_model_weights", "weight_tensor_stats", "checkpoint_weight_delta", "save_and_load_model"],
     "training": ["assign_minibatches", "shard_rows"],
     "pixels": ["class_mean_images", "pixel_histogram_by_label", "approx_ink_quantiles"],
-    "similarity": ["duplicate_pixel_groups", "train_test_leakage"],
+    "similarity": ["duplicate_pixel_groups", "train_test_leakage", "nearest_neighbor_labels", "fit_nearest_centroid"],
+    "streaming.jobs": ["streaming_ingest_images", "streaming_epoch_metrics"],
 }
 CASES = [(m, f) for m, fs in JOBS.items() for f in fs]
 
@@ -40,7 +41,8 @@ def cons(sf001, odd):
 @pytest.mark.parametrize("data", ["sf0.01", "odd"])
 @pytest.mark.parametrize("module,name", CASES)
 def test_matches_sql(spark, cons, module, name, data):
-    mod = importlib.import_module(f"convframe.plans.{module}")
+    package = "convframe" if module.startswith("streaming") else "convframe.plans"
+    mod = importlib.import_module(f"{package}.{module}")
     data_dir, con = cons[data]
     assert_same(getattr(mod, name)(spark, data_dir), con, getattr(mod, f"{name.upper()}_SQL"))
 
