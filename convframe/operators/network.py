@@ -237,7 +237,7 @@ def loss_and_grads(params: dict, flat: np.ndarray, y: np.ndarray, spec: NetworkS
 
 @dataclass
 class AdamState:
-    """Adam moments and step count (Keras formulation: epsilon added before bias correction)."""
+    """Adam moments and step count (epsilon is added before the bias correction)."""
 
     m: dict
     v: dict

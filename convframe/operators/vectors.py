@@ -109,13 +109,13 @@ def nearest_neighbors(
     q_blocks: int = 4,
     r_blocks: int = 4,
 ) -> DataFrame:
-    """Exact 1-nearest reference row (squared Euclidean, ties to the smaller id) for every query row.
+    """Exact nearest row of ``refs`` (squared Euclidean, ties to the smaller id) for every query row.
 
-    Block nested-loop join: queries are hashed into ``q_blocks`` and references
-    into ``r_blocks``; each (query block, reference block) pair meets in one
+    Block nested-loop join: queries are hashed into ``q_blocks`` and ``refs``
+    rows into ``r_blocks``; each (query block, refs block) pair meets in one
     cogroup task, which computes the block's distance matrix with one matrix
-    product and keeps only each query's best reference. A final
-    aggregation keeps the best over reference blocks. Each row is copied
+    product and keeps only each query's best candidate. A final
+    aggregation keeps the best over the ``refs`` blocks. Each row is copied
     once per block of the other side, and no pair of rows is ever emitted.
     Integer pixel vectors give exact distances in float64.
     """

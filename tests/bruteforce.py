@@ -1,4 +1,4 @@
-"""Single-process reference computations used by the tests, read straight from the Parquet files."""
+"""Single-process computations the tests compare against, read straight from the Parquet files."""
 
 from __future__ import annotations
 
