@@ -113,7 +113,7 @@ def forward_pass(
                     names.append("predicted_class")
                 yield pa.RecordBatch.from_arrays(cols, names=names)
 
-    src = spread_small(df.select(*keep, input_col))
+    src = spread_small(df.select(*keep, *([] if input_col in keep else [input_col])))
     fields = [src.schema[k].simpleString().replace(":", " ", 1) for k in keep]
     ddl = ", ".join([*fields, f"{out_col} array<{out_type}>"] + (["predicted_class int"] if with_class else []))
     return src.mapInArrow(run, ddl)

@@ -519,3 +519,73 @@ SELECT m.model_id, t.source, count(*) AS test_images, count(u.image_id) AS cover
   count(u.image_id) / count(*) AS coverage
 FROM m CROSS JOIN t LEFT JOIN u ON u.image_id = t.image_id AND u.model_id = m.model_id
 GROUP BY 1, 2"""
+
+
+def per_source_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs per model, image source, true label and predicted class.
+
+    Finds collections whose labels disagree with every model (a labelling
+    problem at the source) rather than with one model.
+    """
+    pairs = prediction_pairs(spark, data_dir)
+    return pairs.groupBy("model_id", "source", "label", "predicted_class").agg(F.count("*").alias("n"))
+
+
+PER_SOURCE_CONFUSION_SQL = "WITH" + PAIRS_SQL + """
+SELECT model_id, source, label, predicted_class, count(*) AS n FROM pairs GROUP BY 1, 2, 3, 4"""
+
+
+def model_drift_by_source(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model, source and ISO week: how far the predicted-class mix moved from the model's overall mix.
+
+    Uses every distinct usable scoring event joined to the image's current
+    source; ``tv_distance`` is half the L1 distance between the week's and
+    the model's overall class shares, so drift can be traced to a collection.
+    """
+    events = read_table(spark, data_dir, "prediction_log").dropDuplicates(["image_id", "model_id", "scored_at"])
+    events = events.where(vector_ok("prediction")).select(
+        "image_id", "model_id", utc_week_monday("scored_at").alias("week"),
+        argmax_first("prediction").alias("predicted_class"),
+    )
+    sources = current_versions(spark, data_dir, ["source"]).select("image_id", "source")
+    ev = events.join(sources, "image_id")
+    per_class = [F.count_if(F.col("predicted_class") == c).alias(f"c{c}") for c in range(NUM_CLASSES)]
+    cell = ev.groupBy("model_id", "source", "week").agg(F.count("*").alias("n"), *per_class)
+    cell = cell.select("model_id", "source", "week", "n",
+                       F.array(*[F.col(f"c{c}") for c in range(NUM_CLASSES)]).alias("counts"))
+    overall = cell.groupBy("model_id").agg(
+        F.sum("n").alias("m_n"), *[F.sum(F.get(F.col("counts"), c)).alias(f"m{c}") for c in range(NUM_CLASSES)]
+    ).select("model_id", "m_n", F.array(*[F.col(f"m{c}") for c in range(NUM_CLASSES)]).alias("m_counts"))
+    j = cell.join(overall, "model_id")
+    tv = 0.5 * F.aggregate(
+        F.zip_with("counts", "m_counts", lambda d, m: F.abs(d / F.col("n") - m / F.col("m_n"))),
+        F.lit(0.0),
+        lambda acc, v: acc + v,
+    )
+    return j.select("model_id", "source", "week", "n", tv.alias("tv_distance"))
+
+
+MODEL_DRIFT_BY_SOURCE_SQL = r"""
+WITH ev AS (
+  SELECT image_id, model_id, CAST(date_trunc('week', scored_at) AS DATE) AS week,
+    CAST(list_position(prediction, list_max(prediction)) - 1 AS INTEGER) AS cls
+  FROM (SELECT DISTINCT * FROM prediction_log)
+  WHERE prediction IS NOT NULL AND len(prediction) = 10
+    AND len(list_filter(prediction, lambda x: x IS NULL OR isnan(x))) = 0),
+src AS (
+  SELECT image_id, source FROM images
+  QUALIFY row_number() OVER (PARTITION BY image_id ORDER BY ingested_at DESC) = 1),
+e AS (SELECT ev.*, src.source FROM ev JOIN src USING (image_id)),
+cell AS (SELECT model_id, source, week, count(*) AS n FROM e GROUP BY 1, 2, 3),
+cc AS (SELECT model_id, source, week, cls, count(*) AS k FROM e GROUP BY 1, 2, 3, 4),
+mc AS (SELECT model_id, cls, count(*) AS k FROM e GROUP BY 1, 2),
+mn AS (SELECT model_id, count(*) AS n FROM e GROUP BY 1),
+grid AS (SELECT cell.*, c.cls FROM cell, (SELECT CAST(range AS INTEGER) AS cls FROM range(10)) c),
+t AS (
+  SELECT g.model_id, g.source, g.week, g.n, coalesce(cc.k, 0) AS dk, coalesce(mc.k, 0) AS mk, mn.n AS m_n
+  FROM grid g
+  LEFT JOIN cc ON cc.model_id = g.model_id AND cc.source = g.source AND cc.week = g.week AND cc.cls = g.cls
+  LEFT JOIN mc ON mc.model_id = g.model_id AND mc.cls = g.cls
+  JOIN mn ON mn.model_id = g.model_id)
+SELECT model_id, source, week, n, 0.5 * sum(abs(dk / n - mk / m_n)) AS tv_distance
+FROM t GROUP BY model_id, source, week, n"""

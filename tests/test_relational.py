@@ -18,7 +18,7 @@ JOBS = {
         "align_labels", "decode_predictions", "confusion_matrix", "per_class_metrics", "accuracy_by_source",
         "accuracy_by_week", "calibration_bins", "confident_errors_top_k", "low_confidence_queue",
         "model_agreement", "rescoring_changes", "daily_prediction_mix", "prediction_drift", "model_leaderboard",
-        "evaluate_prediction_log", "unscored_test_images",
+        "evaluate_prediction_log", "unscored_test_images", "per_source_confusion", "model_drift_by_source",
     ],
     "telemetry": [
         "epoch_metrics", "loss_moving_average", "run_throughput", "scaling_by_nodes", "restart_report",

@@ -58,3 +58,16 @@ def test_kmeans_starts_from_class_means(spark, sf0001):
     ids, _, _ = B.current_valid(sf0001)
     assert sorted(r.image_id for r in out) == sorted(ids.tolist())
     assert all(0 <= r.cluster <= 9 for r in out)
+
+
+def test_label_noise_candidates(spark, sf0001):
+    ids, lab, x = B.current_valid(sf0001, "train")
+    params, scale = B.model_params(sf0001, 2)
+    p = B.forward(params, x, scale, "probs")
+    cents = np.stack([x[lab == c].mean(0) for c in range(10)])
+    near = ((x[:, None, :] - cents[None]) ** 2).sum(2).argmin(1)
+    pred = p.argmax(1)
+    conf = p.max(1)
+    exp = {int(i) for i, l, a, b, c in zip(ids, lab, pred, near, conf) if a != l and b != l and c >= 0.9}
+    got = {r.image_id for r in similarity.label_noise_candidates(spark, sf0001).collect()}
+    assert got == exp
