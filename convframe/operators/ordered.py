@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convframe.session import ship_package
+from convframe.session import checkpointed, ship_package
 
 
 def ordered_apply(
@@ -40,7 +40,7 @@ def ordered_apply(
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = [*key_cols, *order_cols]
     ranged = df.repartitionByRange(n, *sort).sortWithinPartitions(*sort).withColumn("_pid", F.spark_partition_id())
-    ranged = ranged.checkpoint(eager=True)
+    ranged = checkpointed(ranged)
     cols = df.columns
 
     def tails(pdfs, _k=context):

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 import os
-import shutil
 import tempfile
 import threading
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _lock = threading.Lock()
 _shipped: dict[int, str] = {}
@@ -45,8 +44,9 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for job output under the cluster's shared checkpoint folder.
 
     The shared folder is ``spark.checkpoint.dir`` (or the context's checkpoint
-    directory). Only when neither is set, as in local tests, a private folder is
-    created and registered as the checkpoint directory.
+    directory). Only in local mode, when neither is set, a private folder is
+    created and registered as the checkpoint directory; a cluster session
+    without one is an error.
     """
     base = shared_dir(spark)
     path = f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
@@ -55,10 +55,22 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df.checkpoint(eager=True)`` into the shared checkpoint folder, resolving that folder first."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def shared_dir(spark: SparkSession) -> str:
+    """The shared checkpoint folder, registered with the Spark context."""
     sc = spark.sparkContext
-    base = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    conf_dir = spark.conf.get("spark.checkpoint.dir", None)
+    if conf_dir and not sc.getCheckpointDir():
+        sc.setCheckpointDir(conf_dir)
+    base = conf_dir or sc.getCheckpointDir()
     if not base:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder on shared storage")
         with _lock:
             base = sc.getCheckpointDir()
             if not base:
@@ -97,9 +109,9 @@ def ship_package(spark: SparkSession) -> None:
         _shipped[key] = archive
 
 
-def remove_own_dir(path: str) -> None:
-    """Remove a local folder that this run created itself."""
-    if path.startswith("file:"):
-        path = path[5:]
-    if os.path.isdir(path):
-        shutil.rmtree(path, ignore_errors=True)
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a path exists on its file system (local, HDFS or object store), via Hadoop's API."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath))
