@@ -136,3 +136,17 @@ def test_fine_tune_registers_child(spark, sf0001, tmp_path):
 
     reg, _ = read_saved(spark, str(tmp_path / "ft" / "model"))
     assert reg.first().parent_model_id == 1
+
+
+def test_sweep_rows_and_trained_model_tables(spark, sf0001, tmp_path):
+    rows = T.hyperparameter_sweep(spark, sf0001, batch_sizes=(32,), learning_rates=(0.001,), worker_counts=(1, 2),
+                                  epochs=1, out_dir=str(tmp_path / "sweep")).collect()
+    assert [(r.batch_size, r.workers) for r in rows] == [(32, 1), (32, 2)]
+    assert all(r.train_rows > 0 and r.test_images > 0 and 0 <= r.test_accuracy_pct <= 100 for r in rows)
+    hist = T.train_image_classifier(spark, sf0001, out_dir=str(tmp_path / "clf"), epochs=2).collect()
+    assert [h.epoch for h in hist] == [0, 1]
+    from convframe.sources.models import load_model_tables, read_saved
+
+    reg, w = read_saved(spark, str(tmp_path / "clf" / "model"))
+    assert w.count() == 6 and reg.count() == 1
+    load_model_tables(reg, w, reg.first().model_id)
