@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -62,12 +63,14 @@ def score_staged_images(
     """
     out = (out_dir or work_dir(spark, "staged_scores")).rstrip("/")
     model = load_model(spark, data_dir, model_id)
-    rows = staged_rows(spark, data_dir)
+    # One de-duplication pass feeds both the quarantine and the scoring.
+    rows = staged_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     rows.where(F.col("reason").isNotNull()).select("image_id", "reason").write.mode("overwrite").parquet(
         f"{out}/quarantine"
     )
     preds = score(rows.where(F.col("reason").isNull()), model, "data", keep=["image_id"])
     preds.write.mode("overwrite").parquet(f"{out}/predictions")
+    rows.unpersist()
     return spark.read.parquet(f"{out}/predictions")
 
 
