@@ -136,12 +136,13 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABE
     return saved(rows, "labelled").select("text", "bad")
 
 
-def marker_words(sample: DataFrame, least: float = 15.0, share: float = 0.9,
+def marker_words(sample: DataFrame, least: float = 15.0, share: float = 0.9, support: float = 0.03,
                  max_words: int = MAX_MARKERS) -> frozenset[bytes]:
     """Words that occur almost only in bad documents.
 
     ``least`` is the log-likelihood gain over the overall share of bad
-    documents that a word needs, ``share`` its own share of bad ones.
+    documents that a word needs, ``share`` its own share of bad ones and
+    ``support`` the share of all bad documents that hold it.
     """
     fields = [T.StructField("word", T.BinaryType()), T.StructField("before", T.BinaryType()),
               T.StructField("bad", T.BooleanType())]
@@ -159,11 +160,12 @@ def marker_words(sample: DataFrame, least: float = 15.0, share: float = 0.9,
         F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k"))
     seen = saved(seen.where("n >= 3"), "markers")
     n, k = seen.agg(F.sum("n"), F.sum("k")).first()
+    n_bad = sample.where("bad").count()
     if not k or k == n:
         return frozenset()
     a, b = F.col("k"), F.col("n") - F.col("k")
     gain = a * F.log(a / F.col("n") / (k / n)) + F.when(b > 0, b * F.log(b / F.col("n") / (1 - k / n))).otherwise(0.0)
-    rows = seen.where(a >= share * F.col("n")).withColumn("gain", gain).where(F.col("gain") >= least)
+    rows = seen.where((a >= share * F.col("n")) & (a >= support * n_bad)).withColumn("gain", gain).where(F.col("gain") >= least)
     return frozenset(bytes(r.word) for r in rows.orderBy(F.desc("gain"), "word").limit(max_words).collect())
 
 
