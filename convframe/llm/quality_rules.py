@@ -11,7 +11,8 @@ expression of Spark columns.
 Words that mark rejected documents are learned too. Each document names a word
 once, with the word before its first occurrence, and equal pairs count once: a
 long text on one subject counts no more than a short one, and a text that was
-copied a thousand times counts like a single copy.
+copied a thousand times counts like a single copy. Where a language builds such
+words from one stem, the stem is learned in place of its many forms.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ from convframe.sources.tables import table_path
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 #: Labelled documents that rules and words are learned from, at most; chosen by a hash of the id.
 MAX_LABELLED = 20_000
+#: Characters of a stem.
+STEM = range(3, 9)
 #: Marker words kept, at most, strongest first.
 MAX_MARKERS = 1_000
 
@@ -41,6 +44,24 @@ _BLANKS = " \t\n\v\f\r"
 _NOT_CAPITAL = bytes(c for c in range(256) if not 65 <= c <= 90)
 
 
+class Marked(dict):
+    """Whether a word is a marker or begins with a marked stem (``stem*``), kept for words seen before."""
+
+    LIMIT = 500_000
+
+    def __init__(self, markers: frozenset[str]) -> None:
+        super().__init__()
+        self.markers = markers
+
+    def __missing__(self, word: bytes) -> bool:
+        text = word.decode("utf-8", "replace")
+        found = text in self.markers or any(text[:n] + "*" in self.markers for n in STEM if n < len(text))
+        if len(self) >= self.LIMIT:
+            self.clear()
+        self[word] = found
+        return found
+
+
 @dataclass(frozen=True)
 class Condition:
     """``feature`` is above (or at most) ``value``."""
@@ -90,7 +111,7 @@ def text_counts(text: str | None) -> tuple[int, int, int, int, int]:
             repeated_words(words))
 
 
-def with_statistics(docs: DataFrame, markers: frozenset[bytes], text_col: str = "text",
+def with_statistics(docs: DataFrame, markers: frozenset[str], text_col: str = "text",
                     keep_text: bool = True) -> DataFrame:
     """``docs`` with ``COUNTS``, ``n_upper`` (capitals A-Z) and ``n_markers`` (marker words) added.
 
@@ -104,7 +125,7 @@ def with_statistics(docs: DataFrame, markers: frozenset[bytes], text_col: str =
 
     def measure(batch: pa.RecordBatch) -> dict:
         columns = dict(zip(kept, batch.columns, strict=True))
-        marked, rows = words.value.__contains__, []
+        marked, rows = Marked(words.value).__getitem__, []
         for text in columns[text_col].to_pylist():
             upper = len((text or "").encode("utf-8", "surrogatepass").translate(None, _NOT_CAPITAL))
             rows.append((*text_counts(text), upper, sum(map(marked, split_words(text)))))
@@ -137,8 +158,8 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_LABE
 
 
 def marker_words(sample: DataFrame, least: float = 15.0, share: float = 0.9, support: float = 0.03,
-                 max_words: int = MAX_MARKERS) -> frozenset[bytes]:
-    """Words that occur almost only in bad documents.
+                 max_words: int = MAX_MARKERS) -> frozenset[str]:
+    """Words, and stems of longer words as ``stem*``, that occur almost only in bad documents.
 
     ``least`` is the log-likelihood gain over the overall share of bad
     documents that a word needs, ``share`` its own share of bad ones and
@@ -158,15 +179,18 @@ def marker_words(sample: DataFrame, least: float = 15.0, share: float = 0.9, sup
 
     seen = map_batches(sample, pairs, fields).distinct().groupBy("word").agg(
         F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k"))
-    seen = saved(seen.where("n >= 3"), "markers")
+    seen = saved(seen.withColumn("word", F.decode("word", "UTF-8")), "markers")
     n, k = seen.agg(F.sum("n"), F.sum("k")).first()
     n_bad = sample.where("bad").count()
     if not k or k == n:
         return frozenset()
     a, b = F.col("k"), F.col("n") - F.col("k")
     gain = a * F.log(a / F.col("n") / (k / n)) + F.when(b > 0, b * F.log(b / F.col("n") / (1 - k / n))).otherwise(0.0)
+    stems = seen.select(F.explode(F.array(*[
+        F.when(F.length("word") > n, F.concat(F.substring("word", 1, n), F.lit("*"))) for n in STEM])).alias("word"), "n", "k")
+    seen = seen.union(stems.where("word is not null").groupBy("word").agg(F.sum("n").alias("n"), F.sum("k").alias("k")))
     rows = seen.where((a >= share * F.col("n")) & (a >= support * n_bad)).withColumn("gain", gain).where(F.col("gain") >= least)
-    return frozenset(bytes(r.word) for r in rows.orderBy(F.desc("gain"), "word").limit(max_words).collect())
+    return frozenset(r.word for r in rows.orderBy(F.desc("gain"), "word").limit(max_words).collect())
 
 
 def _conditions(values: np.ndarray, names: list[str]) -> list[tuple[Condition, np.ndarray]]:
@@ -184,7 +208,7 @@ def learn_rules(values: np.ndarray, bad: np.ndarray, names: list[str], precision
     """Ordered rules for bad rows, by sequential covering.
 
     A rule is kept if at least ``precision`` of the held-back rows that it
-    covers are bad. Learning stops at the first rule that fails.
+    covers are bad; rows covered by a rule that fails are set aside all the same.
     """
     rules: list[tuple[Condition, ...]] = []
     if not len(bad):
@@ -209,10 +233,13 @@ def learn_rules(values: np.ndarray, bad: np.ndarray, names: list[str], precision
             covers.append(covers[-1] & best[1])
         # Pruning keeps the shortest prefix with the best share of bad minus good held-back rows.
         worth = [((c & held & bad).sum() - (c & held & ~bad).sum()) / max(1, (c & held).sum()) for c in covers[1:]]
-        if not rule or max(worth) < 2 * precision - 1:
+        if not rule:
             break
         size = int(np.argmax(worth)) + 1
-        rules.append(tuple(rule[:size]))
+        if worth[size - 1] >= 2 * precision - 1:
+            rules.append(tuple(rule[:size]))
+        else:
+            size = len(rule)
         left &= ~covers[size]
     return rules
 
