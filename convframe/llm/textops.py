@@ -5,7 +5,9 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -59,6 +61,38 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+class WordHashes(dict):
+    """64-bit hashes of words, the same in every process, kept for words seen before."""
+
+    LIMIT = 1_000_000
+
+    def __missing__(self, word: bytes) -> int:
+        if len(self) >= self.LIMIT:
+            self.clear()
+        value = self[word] = xxhash.xxh3_64_intdigest(word)
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble 64-bit integers, so that each output bit depends on all input bits."""
+    values = values ^ (values >> np.uint64(32))
+    values = values * np.uint64(0xD6E8FEB86659FD93)
+    values ^= values >> np.uint64(32)
+    values *= np.uint64(0xD6E8FEB86659FD93)
+    values ^= values >> np.uint64(32)
+    return values
+
+
+def list_array(rows: list[np.ndarray], kind: pa.DataType) -> pa.Array:
+    """A list column from one array per row."""
+    offsets = np.cumsum([0, *map(len, rows)], dtype=np.int32)
+    flat = np.concatenate(rows) if rows else np.empty(0, np.int64)
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, kind))
+
+
 def span_list(spans: Iterable[tuple[str, int, int]], kinds: tuple[str, ...]) -> str:
     """``kind:start:end`` of each span by start, then in the order of ``kinds``, comma-joined."""
     ordered = sorted(spans, key=lambda s: (s[1], kinds.index(s[0]), s[2]))
