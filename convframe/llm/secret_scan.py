@@ -127,7 +127,7 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", text_col: str = "tex
     All rows and columns stay. Null texts stay null.
     """
     allowed = "|".join(f"(?:{a})" for a in allow) or r"(?!)"
-    at = docs.columns.index(text_col)
+    names = docs.columns
 
     def mask_text(text: str, pattern: re.Pattern[str]) -> str:
         parts, last = [], 0
@@ -139,8 +139,8 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", text_col: str = "tex
 
     def scan(batch: pa.RecordBatch) -> dict:
         pattern = re.compile(allowed)
-        columns = dict(zip(docs.columns, batch.columns, strict=True))
-        columns[text_col] = [t and mask_text(t, pattern) for t in batch.column(at).to_pylist()]
+        columns = dict(zip(names, batch.columns, strict=True))
+        columns[text_col] = [t and mask_text(t, pattern) for t in columns[text_col].to_pylist()]
         return columns
 
     return map_batches(docs, scan, docs.schema.fields)
