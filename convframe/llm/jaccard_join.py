@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convframe.llm.phrase_index import split_words
-from convframe.llm.textops import WordHashes, documents, list_array, map_batches, mix, saved
+from convframe.llm.textops import WordHashes, arrow_schema, documents, list_array, map_batches, mix, saved
 
 #: Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 16
@@ -61,7 +61,7 @@ def runs_for(threshold: float, recall: float) -> int:
 
 
 def chosen_paths(items: np.ndarray, runs: int, threshold: float) -> list[np.ndarray]:
-    """Per level, the set's (path, parent path) pairs as two rows."""
+    """The paths of the set on each level."""
     limit = np.uint64(min(2.0**64 - 2048, 2.0**64 / (threshold * len(items))))
     paths = mix(np.arange(1, runs + 1, dtype=np.uint64))
     levels = []
@@ -69,9 +69,8 @@ def chosen_paths(items: np.ndarray, runs: int, threshold: float) -> list[np.ndar
         drawn = mix(paths[:, None] ^ items)
         parent, item = np.nonzero(drawn <= limit)
         # The draw itself names the path: it depends on the parent path and the shingle.
-        made = mix(drawn[parent, item])
-        levels.append(np.stack([made, paths[parent]]))
-        paths = made
+        paths = mix(drawn[parent, item])
+        levels.append(paths)
     return levels
 
 
@@ -79,18 +78,17 @@ def text_sets(docs: DataFrame, id_col: str, text_col: str, runs: int, threshold:
     """Per row: its id, a hash of the row, a hash of its shingle set and the chosen paths."""
     fields = [T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("row", T.LongType()),
               T.StructField("set", T.LongType()), T.StructField("size", T.IntegerType())]
-    fields += [T.StructField(f"{c}{k}", T.ArrayType(T.LongType())) for k in range(LEVELS) for c in ("path", "parent")]
+    fields += [T.StructField(f"paths{k}", T.ArrayType(T.LongType())) for k in range(LEVELS)]
     hashes = WordHashes()
 
     def measure(batch: pa.RecordBatch) -> dict:
         sets = [shingles(t, hashes) for t in batch.column(2).to_pylist()]
-        empty = [np.empty((2, 0), np.uint64)] * LEVELS
+        empty = [np.empty(0, np.uint64)] * LEVELS
         paths = [chosen_paths(s, runs, threshold) if len(s) else empty for s in sets]
         out = {id_col: batch.column(0), "row": batch.column(1), "size": [len(s) for s in sets],
                "set": [set_key(s) for s in sets]}
         for k in range(LEVELS):
-            for at, c in enumerate(("path", "parent")):
-                out[f"{c}{k}"] = list_array([p[k][at].view(np.int64) for p in paths], pa.int64())
+            out[f"paths{k}"] = list_array([p[k].view(np.int64) for p in paths], pa.int64())
         return out
 
     return map_batches(docs.select(id_col, F.xxhash64(id_col, text_col).alias("row"), text_col), measure, fields)
@@ -101,25 +99,21 @@ def set_key(items: np.ndarray) -> int | None:
     return int(mix(np.array([mix(items + np.arange(len(items), dtype=np.uint64)).sum()], np.uint64)).view(np.int64)[0]) if len(items) else None
 
 
-def _step(level: Column, path: Column, parent: Column) -> Column:
-    return F.struct(level.alias("level"), path.alias("path"), parent.alias("parent"))
+def _step(level: Column, path: Column) -> Column:
+    return F.struct(level.alias("level"), path.alias("path"))
 
 
 def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     """Distinct pairs (a, b), a < b, of sets that met in a bucket."""
     members = sets.where("set is not null").groupBy("set").agg(
-        F.first("size").alias("size"),
-        *[F.first(f"{c}{k}").alias(f"{c}{k}") for k in range(LEVELS) for c in ("path", "parent")])
-    steps = F.flatten(F.array(*[
-        F.zip_with(f"path{k}", f"parent{k}", partial(_step, F.lit(k))) for k in range(LEVELS)]))
+        F.first("size").alias("size"), *[F.first(f"paths{k}").alias(f"paths{k}") for k in range(LEVELS)])
+    steps = F.flatten(F.array(*[F.transform(f"paths{k}", partial(_step, F.lit(k))) for k in range(LEVELS)]))
     visits = saved(members.select("set", "size", F.explode(steps).alias("step")).select("set", "size", "step.*"), "paths")
     buckets = saved(visits.groupBy("path").agg(F.count("*").alias("n"), F.min("set").alias("first")).where("n > 1"),
                     "buckets")
-    large = buckets.where(F.col("n") > SMALL_BUCKET).select(F.col("path").alias("parent"))
-    met = visits.join(buckets, "path")
-    # A bucket counts if it is on the first level or splits one that was too large.
-    met = met.where("level = 0").drop("parent").unionByName(met.where("level > 0").join(large, "parent", "left_semi").drop("parent"))
-    small = saved(met.where(F.col("n") <= SMALL_BUCKET).select("path", "set", "size"), "small")
+    met = saved(visits.join(buckets, "path"), "met")
+    # A small bucket also covers the buckets that it was split into; those add no pairs.
+    small = met.where(F.col("n") <= SMALL_BUCKET)
     left, right = (small.select("path", F.col("set").alias(s), F.col("size").alias(f"size_{s}")) for s in "ab")
     fits = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
     pairs = left.join(right, "path").where((F.col("a") < F.col("b")) & fits).select("a", "b")
@@ -127,15 +121,39 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     return pairs.union(crowded.select(F.col("first").alias("a"), F.col("set").alias("b"))).distinct()
 
 
-def _set_items(docs: DataFrame, text_col: str) -> DataFrame:
-    """(set, items): the shingles of each text with words, as 32-bit hashes."""
+def _key_bits(keys: DataFrame) -> np.ndarray:
+    """A bit for each of 2**27 ranges of the hash space, set where ``keys`` has a value: 16 MB at any scale."""
+    fields = T.StructType([T.StructField("chunk", T.LongType()), T.StructField("bits", T.BinaryType())])
+    arrow = arrow_schema(fields)
+
+    def pack(rows: pa.Table) -> pa.Table:
+        own = np.zeros(1 << 15, bool)
+        own[rows.column("bit").to_numpy()] = True
+        return pa.table([[rows.column("chunk")[0].as_py()], [np.packbits(own).tobytes()]], schema=arrow)
+
+    place = F.shiftrightunsigned("set", 37)
+    bits = keys.select(F.shiftright(place, 15).alias("chunk"), place.bitwiseAND((1 << 15) - 1).alias("bit")).distinct()
+    found = np.zeros((1 << 12, 1 << 12), np.uint8)
+    for row in bits.groupBy("chunk").applyInArrow(pack, fields).toLocalIterator():
+        found[row.chunk] = np.frombuffer(row.bits, np.uint8)
+    return found.ravel()
+
+
+def _set_items(docs: DataFrame, text_col: str, wanted: np.ndarray) -> DataFrame:
+    """(set, items): the shingles of each text whose set's bit is wanted, as 32-bit hashes."""
     fields = [T.StructField("set", T.LongType()), T.StructField("items", T.ArrayType(T.IntegerType()))]
-    hashes = WordHashes()
+    hashes, bits = WordHashes(), docs.sparkSession.sparkContext.broadcast(wanted)
 
     def measure(batch: pa.RecordBatch) -> dict:
-        sets = [s for t in batch.column(0).to_pylist() if len(s := shingles(t, hashes))]
-        return {"set": [set_key(s) for s in sets],
-                "items": list_array([(s >> np.uint64(32)).astype(np.uint32).view(np.int32) for s in sets], pa.int32())}
+        keys, sets = [], []
+        for text in batch.column(0).to_pylist():
+            items = shingles(text, hashes)
+            if len(items):
+                place = (key := set_key(items)) % 2**64 >> 37
+                if bits.value[place >> 3] >> (7 - place % 8) & 1:
+                    keys.append(key)
+                    sets.append((items >> np.uint64(32)).astype(np.uint32).view(np.int32))
+        return {"set": keys, "items": list_array(sets, pa.int32())}
 
     return map_batches(docs.select(text_col), measure, fields)
 
@@ -144,7 +162,7 @@ def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str, threshold: flo
     """(a, b, jaccard) of the linked pairs of different sets, a < b."""
     pairs = saved(_candidates(sets, threshold), "candidates")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
-    items = _set_items(docs, text_col).join(wanted, "set", "left_semi").groupBy("set").agg(F.first("items").alias("items"))
+    items = _set_items(docs, text_col, _key_bits(wanted)).join(wanted, "set", "left_semi").groupBy("set").agg(F.first("items").alias("items"))
     items = saved(items, "items")
     one, other = (items.select(F.col("set").alias(s), F.col("items").alias(f"items_{s}")) for s in "ab")
     both = pairs.join(other, "b").join(one, "a")
