@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -87,11 +88,13 @@ def lag_within_key(df: DataFrame, key: str, order: str, cols: list[str]) -> Data
     schema = T.StructType(df.schema.fields + extra)
 
     def fn(pdf: pd.DataFrame, _cols=tuple(cols), _key=key) -> pd.DataFrame:
-        same = pdf[_key].eq(pdf[_key].shift(1))
+        # Compared as they are: a shifted pandas column would turn large ids into floats.
+        keys = pdf[_key].to_numpy()
+        same = pd.Series(np.r_[False, keys[1:] == keys[:-1]], index=pdf.index)
         out = pdf.copy()
         for c in _cols:
             out[f"prev_{c}"] = pdf[c].shift(1).where(same, None)
-        out["has_prev"] = same.fillna(False).astype(bool)
+        out["has_prev"] = same
         return out
 
     return ordered_apply(df, [key], [order], 1, fn, schema)

@@ -40,25 +40,14 @@ def _matrix_to_list(mat: np.ndarray, arrow_type=pa.float32()) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, values)
 
 
-SMALL_INPUT_BYTES = 256 << 20
+def spread_rows(df: DataFrame) -> DataFrame:
+    """Deal the rows evenly over at least as many partitions as there are cores.
 
-
-def spread_small(df: DataFrame, limit: int = SMALL_INPUT_BYTES) -> DataFrame:
-    """Spread a small input over all cores before a CPU-heavy Python stage.
-
-    Adaptive execution coalesces a small shuffle into very few partitions,
-    which would leave the network running in one task. When Catalyst's size
-    estimate is below ``limit`` the rows are redistributed round-robin to the
-    default parallelism (a cheap shuffle at that size); larger inputs keep
-    their own partitioning and pay no extra shuffle.
+    The network costs far more per image than moving its pixels, so every
+    input is dealt out anew, whatever partitions its own steps left.
     """
-    try:
-        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return df
-    if size >= limit:
-        return df
-    return df.repartition(df.sparkSession.sparkContext.defaultParallelism)
+    spark = df.sparkSession
+    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
 def broadcast_model(spark: SparkSession, model: Model):
@@ -113,7 +102,7 @@ def forward_pass(
                     names.append("predicted_class")
                 yield pa.RecordBatch.from_arrays(cols, names=names)
 
-    src = spread_small(df.select(*keep, *([] if input_col in keep else [input_col])))
+    src = spread_rows(df.select(*keep, *([] if input_col in keep else [input_col])))
     fields = [src.schema[k].simpleString().replace(":", " ", 1) for k in keep]
     ddl = ", ".join([*fields, f"{out_col} array<{out_type}>"] + (["predicted_class int"] if with_class else []))
     return src.mapInArrow(run, ddl)

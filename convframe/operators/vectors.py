@@ -113,8 +113,8 @@ def nearest_neighbors(
 
     Block nested-loop join: queries are hashed into ``q_blocks`` and ``refs``
     rows into ``r_blocks``; each (query block, refs block) pair meets in one
-    cogroup task, which computes the block's distance matrix with one matrix
-    product and keeps only each query's best candidate. A final
+    cogroup task, which computes distances for a few hundred queries at a time
+    and keeps only each query's best candidate. A final
     aggregation keeps the best over the ``refs`` blocks. Each row is copied
     once per block of the other side, and no pair of rows is ever emitted.
     Integer pixel vectors give exact distances in float64.
@@ -137,10 +137,14 @@ def nearest_neighbors(
         rid = rt.column("rid").to_numpy()
         order = np.argsort(rid, kind="stable")
         y, rid = y[order], rid[order]
-        d = (x * x).sum(axis=1)[:, None] + (y * y).sum(axis=1)[None, :] - 2.0 * (x @ y.T)
-        j = d.argmin(axis=1)
-        return pa.table({"qid": qt.column("qid"), "rid": pa.array(rid[j], pa.int64()),
-                         "distance": pa.array(np.rint(d[np.arange(len(j)), j]).astype(np.int64))})
+        norms = (y * y).sum(axis=1)
+        near, least = np.empty(len(x), np.int64), np.empty(len(x))
+        for low in range(0, len(x), 512):
+            part = x[low : low + 512]
+            d = (part * part).sum(axis=1)[:, None] + norms[None, :] - 2.0 * (part @ y.T)
+            near[low : low + 512], least[low : low + 512] = d.argmin(axis=1), d.min(axis=1)
+        return pa.table({"qid": qt.column("qid"), "rid": pa.array(rid[near], pa.int64()),
+                         "distance": pa.array(np.rint(least).astype(np.int64))})
 
     cand = q.groupBy("qb", "rb").cogroup(r.groupBy("qb", "rb")).applyInArrow(
         best, "qid long, rid long, distance long"

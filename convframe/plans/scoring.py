@@ -54,7 +54,7 @@ def valid_staged(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_staged_images(
-    spark: SparkSession, data_dir: str, model_id: int = 2, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_id: int = 2, out_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score every valid staged image and write ``(image_id, prediction, predicted_class)``.
 
@@ -62,7 +62,7 @@ def score_staged_images(
     predictions go to ``<out>/predictions``; both are replaced.
     """
     out = (out_dir or work_dir(spark, "staged_scores")).rstrip("/")
-    model = load_model(spark, data_dir, model_id)
+    model = load_model(spark, data_dir, model_id, model_dir)
     # One de-duplication pass feeds both the quarantine and the scoring.
     rows = staged_rows(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     rows.where(F.col("reason").isNotNull()).select("image_id", "reason").write.mode("overwrite").parquet(
@@ -74,9 +74,9 @@ def score_staged_images(
     return spark.read.parquet(f"{out}/predictions")
 
 
-def evaluate_staged_images(spark: SparkSession, data_dir: str, model_id: int = 2) -> DataFrame:
+def evaluate_staged_images(spark: SparkSession, data_dir: str, model_id: int = 2, model_dir: str | None = None) -> DataFrame:
     """Accuracy of a saved model on the staged table against the labels stored in it."""
-    model = load_model(spark, data_dir, model_id)
+    model = load_model(spark, data_dir, model_id, model_dir)
     rows = staged_rows(spark, data_dir).withColumn("label", unwrap_label("y_true"))
     usable_flag = F.col("reason").isNull() & F.col("label").isNotNull()
     rows = rows.withColumn("usable", usable_flag)
@@ -96,9 +96,9 @@ def evaluate_staged_images(spark: SparkSession, data_dir: str, model_id: int = 2
     )
 
 
-def image_logits(spark: SparkSession, data_dir: str, model_id: int = 2) -> DataFrame:
+def image_logits(spark: SparkSession, data_dir: str, model_id: int = 2, model_dir: str | None = None) -> DataFrame:
     """Raw class scores (before softmax) for every valid staged image."""
-    model = load_model(spark, data_dir, model_id)
+    model = load_model(spark, data_dir, model_id, model_dir)
     return forward_pass(valid_staged(spark, data_dir), model, "data", "logits", keep=["image_id"])
 
 
@@ -124,9 +124,9 @@ def _image_vectors(spark: SparkSession, data_dir: str, split: str | None = None,
     return imgs.withColumn("pixels", F.col("pixels").cast("array<float>"))
 
 
-def hidden_activations(spark: SparkSession, data_dir: str, model_id: int = 2) -> DataFrame:
+def hidden_activations(spark: SparkSession, data_dir: str, model_id: int = 2, model_dir: str | None = None) -> DataFrame:
     """100-unit hidden-layer embedding of every valid current image."""
-    model = load_model(spark, data_dir, model_id)
+    model = load_model(spark, data_dir, model_id, model_dir)
     imgs = _image_vectors(spark, data_dir)
     return forward_pass(imgs, model, "pixels", "hidden", keep=["image_id", "split", "label"])
 
@@ -177,17 +177,17 @@ def hardest_test_images(spark: SparkSession, data_dir: str, model_id: int = 2, k
     )
 
 
-def evaluate_model(spark: SparkSession, data_dir: str, model_id: int = 2, out_dir: str | None = None) -> DataFrame:
+def evaluate_model(spark: SparkSession, data_dir: str, model_id: int = 2, out_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
     """Stage the test images, score them, write and re-read the predictions, and measure accuracy.
 
-    The flow keeps every hand-off on shared storage: ``<out>/staged``
+    ``model_dir`` evaluates a model that a training job saved. The flow keeps every hand-off on shared storage: ``<out>/staged``
     (image_id, data, y_true), ``<out>/predictions`` (image_id, prediction).
     Predictions meet labels by ``image_id``.
     """
     from convframe.plans.images import stage_test_images
 
     out = (out_dir or work_dir(spark, "evaluate_model")).rstrip("/")
-    model = load_model(spark, data_dir, model_id)
+    model = load_model(spark, data_dir, model_id, model_dir)
     staged = stage_test_images(spark, data_dir, f"{out}/staged")
     log.info("evaluate_model: %d staged test images", staged.count())
     preds = score(staged.select("image_id", "data"), model, "data", keep=["image_id"])
@@ -210,7 +210,7 @@ def incremental_candidates(spark: SparkSession, data_dir: str, log_df: DataFrame
 
 
 def incremental_scoring(
-    spark: SparkSession, data_dir: str, model_id: int = 2, log_dir: str | None = None
+    spark: SparkSession, data_dir: str, model_id: int = 2, log_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score valid current test images that have no logged prediction from ``model_id`` yet.
 
@@ -220,7 +220,7 @@ def incremental_scoring(
     """
     from convframe.sources.tables import PREDICTION_LOG
 
-    model = load_model(spark, data_dir, model_id)
+    model = load_model(spark, data_dir, model_id, model_dir)
     if log_dir:
         log_df = spark.read.schema(PREDICTION_LOG).parquet(log_dir)
     else:

@@ -63,7 +63,7 @@ def latest_by(df: DataFrame, keys: list[str], order_col: str, value_cols: list[s
     return agg.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in cols])
 
 
-def current_versions(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def current_versions(spark: SparkSession, data_dir: str, columns: list[str], only: DataFrame | None = None) -> DataFrame:
     """Current version of every image, keeping only ``columns`` (plus ``image_id``).
 
     Available derived columns: ``split_norm``, ``reason``, ``valid``. Leaving
@@ -72,18 +72,20 @@ def current_versions(spark: SparkSession, data_dir: str, columns: list[str]) ->
     df = annotated_images(spark, data_dir)
     wanted = list(dict.fromkeys(["ingested_at", *columns]))
     df = df.select("image_id", *wanted)
+    if only is not None:
+        df = df.join(only.select("image_id"), "image_id", "left_semi")
     return latest_by(df, ["image_id"], "ingested_at", wanted)
 
 
 def valid_current_images(
-    spark: SparkSession, data_dir: str, columns: list[str], split: str | None = None
+    spark: SparkSession, data_dir: str, columns: list[str], split: str | None = None, only: DataFrame | None = None
 ) -> DataFrame:
-    """Valid current images, optionally of one normalised split.
+    """Valid current images, optionally of one normalised split or of the few ids in ``only``.
 
     ``label`` comes back as ``int`` and ``split`` as the normalised split.
     """
     base = [c for c in columns if c not in ("split", "label")]
-    cur = current_versions(spark, data_dir, ["valid", "split_norm", "label", *base])
+    cur = current_versions(spark, data_dir, ["valid", "split_norm", "label", *base], only)
     cur = cur.where(F.col("valid"))
     if split is not None:
         cur = cur.where(F.col("split_norm") == split)

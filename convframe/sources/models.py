@@ -130,8 +130,15 @@ def load_model_tables(registry: DataFrame, weights: DataFrame, model_id: int) ->
     return Model(model_id, spec, params)
 
 
-def load_model(spark: SparkSession, data_dir: str, model_id: int) -> Model:
-    """Load a registered model from the ``model_registry`` and ``model_weights`` tables of ``data_dir``."""
+def load_model(spark: SparkSession, data_dir: str, model_id: int, model_dir: str | None = None) -> Model:
+    """Load a registered model from the ``model_registry`` and ``model_weights`` tables of ``data_dir``.
+
+    With ``model_dir``, a folder that ``save_model`` or a training job wrote,
+    the model saved there is loaded and ``model_id`` is not used.
+    """
+    if model_dir:
+        registry, weights = read_saved(spark, model_dir)
+        return load_model_tables(registry, weights, int(registry.first()["model_id"]))
     return load_model_tables(
         read_table(spark, data_dir, "model_registry"), read_table(spark, data_dir, "model_weights"), model_id
     )

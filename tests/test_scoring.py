@@ -127,7 +127,7 @@ def test_upsert_merge_is_idempotent(spark, sf001, tmp_path):
         "image_id", F.col("label").cast("int").alias("label"), norm_text("split").alias("split"), "ingested_at"
     ).where(F.col("ingested_at") >= F.to_timestamp(F.lit(images.DEFAULT_CUTOFF)))
     images.merge_batch(spark, batch, target)
-    again = spark.read.parquet(target).drop("bucket").select(
-        "image_id", "label", "split", "ingested_at", "versions"
-    ).orderBy("image_id").collect()
-    assert [tuple(r)[:5] for r in first] == [tuple(r) for r in again]
+    again = images.read_versions(spark, target).orderBy("image_id").collect()
+    assert first == again
+    images.compact_versions(spark, target, str(tmp_path / "compact"))
+    assert images.read_versions(spark, str(tmp_path / "compact")).orderBy("image_id").collect() == first
