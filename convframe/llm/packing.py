@@ -34,35 +34,69 @@ GROUP_TOKENS = 1 << 22
 
 
 class WordEncoder(dict):
-    """Token ids of a space-separated word as little-endian 32-bit integers, kept for words seen before."""
+    """Token ids of words as little-endian 32-bit integers, kept for words seen before.
 
-    LIMIT = 500_000
+    The vocabulary folds case and drops white space, and none of its tokens
+    spans white space or joins a letter to a mark, so a text's ids are those of
+    its words, and a word's are those of its letters and of the marks after them.
+    """
+
+    LIMIT = 800_000
+    LONG = 64
+    MARKS = ".,;:!?"
+    #: A control character whose single id separates words that are encoded together.
+    BREAK = "\x1e"
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) <= 64:
-            if len(self) >= self.LIMIT:
-                self.clear()
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        """Ids of a text. The tokenizer drops white space and no token spans it, so words can be encoded apart."""
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self.breaks = self.tokenizer.encode(self.BREAK, add_special_tokens=False).ids
+
+    def _plain(self, words: list[str]) -> None:
+        """Encode words as they are, thousands at a time where the separator can be told apart."""
+        together = [w for w in words if len(self.breaks) == 1 and self.BREAK not in w]
+        for low in range(0, len(together), 5000):
+            part = together[low : low + 5000]
+            text = f" {self.BREAK} ".join([*part, ""])
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(ids == self.breaks[0])
+            for word, start, end in zip(part, np.r_[0, ends[:-1] + 1].tolist(), ends.tolist(), strict=True):
+                self[word] = ids[start:end].tobytes()
+        for word in set(words).difference(together):
+            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _parts(self, word: str) -> tuple[str, str]:
+        core = word.rstrip(self.MARKS)
+        # Lowered first, as a capital may end in a mark of its own.
+        if not core[-1:].lower().isalpha():
+            core = word
+        return core.lower() if core.isascii() and core.isalpha() else core, word[len(core) :]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        if len(self) > self.LIMIT:
+            self.clear()
+        split = [t.replace("\n", " ").split(" ") for t in texts]
+        new = set().union(*split).difference(self)
+        parts = {w: self._parts(w) for w in new}
+        self._plain(sorted({p for pair in parts.values() for p in pair}.difference(self)))
+        for word, (core, marks) in parts.items():
+            self[word] = self[core] + self[marks]
+        out = [b"".join(map(self.__getitem__, words)) for words in split]
+        for word in [w for w in new if len(w) > self.LONG]:
+            self.pop(word, None)
+            self.pop(parts[word][0], None)
+        return out
 
 
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 1, id_col: str = "doc_id",
                     text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Each document's ids, then ``end_id``, cut into pieces of at most ``capacity`` ids.
 
-    Null texts are empty: one piece that holds ``end_id`` alone. The vocabulary
-    must drop white space. ``keep_ids`` adds the ids themselves.
+    Null texts are empty: one piece that holds ``end_id`` alone. See
+    ``WordEncoder`` for what the vocabulary must do. ``keep_ids`` adds the ids themselves.
     """
     with open(tokenizer_path, encoding="utf-8") as f:
         vocabulary = docs.sparkSession.sparkContext.broadcast(f.read())
@@ -78,11 +112,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
         if not encoders:
             encoders.append(WordEncoder(vocabulary.value))
         rows, pieces = [], []
-        for row, text in enumerate(batch.column(1).to_pylist()):
-            ids = encoders[0].encode(text or "") + last
-            for at in range(0, len(ids), 4 * capacity):
-                rows.append(row)
-                pieces.append((at, ids[at : at + 4 * capacity]))
+        texts = [t or "" for t in batch.column(1).to_pylist()]
+        for low in range(0, len(texts), 1000):
+            for row, ids in enumerate(encoders[0].encode(texts[low : low + 1000]), low):
+                ids += last
+                for at in range(0, len(ids), 4 * capacity):
+                    rows.append(row)
+                    pieces.append((at, ids[at : at + 4 * capacity]))
         out = {
             id_col: batch.column(0).take(pa.array(rows, pa.int64())),
             "piece": [at // (4 * capacity) for at, _ in pieces],

@@ -83,6 +83,21 @@ def test_packing_round_trip(odd_docs, no_docs, tokenizer_path):
     assert packing.pack_documents(no_docs, tokenizer_path).count() == 0
 
 
+def test_words_encode_like_whole_texts(tokenizer_path):
+    from tokenizers import Tokenizer
+
+    plain = Tokenizer.from_file(tokenizer_path)
+    rng = random.Random(8)
+    marks = ["The", "the", "don't", "He'S", "a", "É", "é", "İ", "ΑΣ", "e\u0301", "...", ",", ").", "!?", "x.'s", "7,", "12", " ", "\n", "\t",
+             "\x1e", "\xa0", "<|endoftext|>", "漢字", "🙂", "$", "###", "Straße.", "\x00", "'", "b" * 90]
+    texts = ["".join(rng.choice([*marks, " "]) for _ in range(60)) for _ in range(400)]
+    with open(tokenizer_path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    for _ in range(2):
+        for text, ids in zip(texts, encoder.encode(texts), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_binds(rule):
     lengths = np.sort(np.random.default_rng(1).integers(1, 100, 400))[::-1]
