@@ -264,7 +264,8 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep_text: bool = True, **
     sample = labelled_sample(docs, labels)
     markers = marker_words(sample)
     known, names = with_features(with_statistics(sample, markers, keep_text=False))
-    rows = np.array([tuple(r) for r in known.select(*names, "bad").orderBy(*names, "bad").collect()], float)
+    # Sorted, so that the rules don't depend on the order in which tasks end.
+    rows = np.array(sorted(tuple(r) for r in known.select(*names, "bad").collect()), float)
     rows = rows.reshape(-1, len(names) + 1)
     rules = learn_rules(rows[:, :-1], rows[:, -1] == 1, names, **options)
     judged, names = with_features(with_statistics(docs, markers, keep_text=keep_text))
