@@ -5,11 +5,12 @@ Jaccard similarity of their sets is at least the threshold. Candidates come
 from chosen paths: every set samples a few of its shingles with a hash that all
 sets share, so similar sets sample common ones and meet in the bucket of that
 shingle. A bucket that is still too large is split again by further sampled
-shingles. Small buckets are compared pair by pair; sets that stay together on
-the last level share several random shingles and are compared with the bucket's
-first set, which keeps the work linear where thousands of copies meet. The
-process is repeated with new samples until the chance to miss a pair falls
-below the target. Every candidate pair is then checked exactly.
+shingles. Small buckets are compared pair by pair. Sets that stay together on
+the last level share several random shingles; all such buckets with the same
+first set form a crowd, whose sets are compared in blocks within tasks, so that
+thousands of near copies never become millions of rows. The process is repeated
+with new samples until the chance to miss a pair falls below the target. Every
+link is checked on the whole sets.
 
 Texts with equal sets count as one set, so copies never meet each other.
 Linked sets form classes, found by passing the smallest label along the links.
@@ -26,6 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from convframe.llm.crowds import crowd_links
 from convframe.llm.phrase_index import split_words
 from convframe.llm.textops import WordHashes, arrow_schema, documents, list_array, map_batches, mix, saved
 
@@ -103,8 +105,8 @@ def _step(level: Column, path: Column) -> Column:
     return F.struct(level.alias("level"), path.alias("path"))
 
 
-def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
-    """Distinct pairs (a, b), a < b, of sets that met in a bucket."""
+def _candidates(sets: DataFrame, threshold: float) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs (a, b), a < b, of sets that met in a small bucket, and the members (crowd, set, size) of crowds."""
     members = sets.where("set is not null").groupBy("set").agg(
         F.first("size").alias("size"), *[F.first(f"paths{k}").alias(f"paths{k}") for k in range(LEVELS)])
     steps = F.flatten(F.array(*[F.transform(f"paths{k}", partial(_step, F.lit(k))) for k in range(LEVELS)]))
@@ -117,8 +119,8 @@ def _candidates(sets: DataFrame, threshold: float) -> DataFrame:
     left, right = (small.select("path", F.col("set").alias(s), F.col("size").alias(f"size_{s}")) for s in "ab")
     fits = F.least("size_a", "size_b") >= threshold * F.greatest("size_a", "size_b")
     pairs = left.join(right, "path").where((F.col("a") < F.col("b")) & fits).select("a", "b")
-    crowded = met.where((F.col("n") > SMALL_BUCKET) & (F.col("level") == LEVELS - 1) & (F.col("set") != F.col("first")))
-    return pairs.union(crowded.select(F.col("first").alias("a"), F.col("set").alias("b"))).distinct()
+    crowded = met.where((F.col("n") > SMALL_BUCKET) & (F.col("level") == LEVELS - 1))
+    return pairs.distinct(), crowded.select(F.col("first").alias("crowd"), "set", "size").distinct()
 
 
 def _key_bits(keys: DataFrame) -> np.ndarray:
@@ -159,16 +161,26 @@ def _set_items(docs: DataFrame, text_col: str, wanted: np.ndarray) -> DataFrame:
 
 
 def similar_sets(docs: DataFrame, sets: DataFrame, text_col: str, threshold: float) -> DataFrame:
-    """(a, b, jaccard) of the linked pairs of different sets, a < b."""
-    pairs = saved(_candidates(sets, threshold), "candidates")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).distinct()
+    """(set, near, n_links): links to other sets, and one that connects them.
+
+    A set has a row for each link found in small buckets, and one for all its
+    links found together within a block of a crowd.
+    """
+    pairs, members = _candidates(sets, threshold)
+    pairs, members = saved(pairs, "candidates"), saved(members, "crowds")
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("set")).union(members.select("set")).distinct()
     items = _set_items(docs, text_col, _key_bits(wanted)).join(wanted, "set", "left_semi").groupBy("set").agg(F.first("items").alias("items"))
     items = saved(items, "items")
+    # Sets of one crowd are compared there.
+    one, other = (members.select(F.col("set").alias(s), "crowd") for s in "ab")
+    apart = pairs.join(pairs.join(one, "a").join(other, ["b", "crowd"]).select("a", "b"), ["a", "b"], "left_anti")
     one, other = (items.select(F.col("set").alias(s), F.col("items").alias(f"items_{s}")) for s in "ab")
-    both = pairs.join(other, "b").join(one, "a")
+    both = apart.join(other, "b").join(one, "a")
     shared = F.size(F.array_intersect("items_a", "items_b"))
     jaccard = shared / (F.size("items_a") + F.size("items_b") - shared)
-    return saved(both.select("a", "b", jaccard.alias("jaccard")).where(F.col("jaccard") >= threshold), "links")
+    links = saved(both.where(jaccard >= threshold).select("a", "b"), "links")
+    single = links.union(links.select("b", "a")).toDF("set", "near").withColumn("n_links", F.lit(1).cast("long"))
+    return saved(single.union(crowd_links(members, items, threshold)), "all-links")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -177,7 +189,8 @@ def connected_classes(links: DataFrame) -> DataFrame:
     Each round hands every set the smallest label among its neighbours, then
     the label of that label, so long chains shrink by half at least.
     """
-    edges = saved(links.select("a", "b").union(links.select("b", "a")).toDF("set", "near"), "edges")
+    edges = links.select("set", "near").where("set != near")
+    edges = saved(edges.union(edges.select("near", "set")).distinct(), "edges")
     labels = saved(edges.groupBy("set").agg(F.least(F.col("set"), F.min("near")).alias("root")), "labels")
     while True:
         heard = edges.join(labels.select(F.col("set").alias("near"), "root"), "near").groupBy("set").agg(
@@ -195,16 +208,14 @@ def near_duplicates(docs: DataFrame, threshold: float = 0.8, recall: float = 0.9
     """One row per row of ``docs``: id, ``row`` (a hash of id and text), ``class_id``, ``n_copies`` and ``n_links``.
 
     ``class_id`` is the smallest id of the class, ``n_copies`` the other rows
-    with the same shingles, ``n_links`` the links found to different texts; in
-    a class of very many near copies these are links to a few of them that all
-    others share. A text without words links to nothing and its class is its
-    own id. Null ids take part; the class of null ids alone is null. Other
-    columns are not carried.
+    with the same shingles, ``n_links`` the links to different sets of shingles.
+    A text without words links to nothing and its class is its own id. Null ids
+    take part; the class of null ids alone is null. Other columns are not carried.
     """
     sets = saved(text_sets(docs, id_col, text_col, runs_for(threshold, recall), threshold), "sets")
     links = similar_sets(docs, sets, text_col, threshold)
     roots = connected_classes(links)
-    degree = links.select(F.explode(F.array("a", "b")).alias("set")).groupBy("set").agg(F.count("*").alias("n_links"))
+    degree = links.groupBy("set").agg(F.sum("n_links").alias("n_links"))
     own = sets.where("set is not null").groupBy("set").agg(F.min(id_col).alias("least"), F.count("*").alias("n_rows"))
     known = own.join(roots, "set", "left").join(degree, "set", "left").withColumn("root", F.coalesce("root", "set"))
     known = saved(known, "known")

@@ -11,14 +11,15 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from convframe.llm import hash_tree, jaccard_join, language_model, packing, tool_calls
+from convframe.llm import crowds, hash_tree, jaccard_join, language_model, packing, tool_calls
 
 
 def words(rng: random.Random, n: int) -> list[str]:
     return [f"w{rng.randrange(5000)}" for _ in range(n)]
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block_sets", [20, 2048])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block_sets):
     rng, texts = random.Random(1), []
     shared = words(rng, 40)
     for _ in range(60):
@@ -29,7 +30,7 @@ def test_near_duplicates_match_brute_force(spark):
             for _ in range(rng.randrange(4)):
                 copy[rng.randrange(len(copy))] = "new"
             texts.append(copy)
-    # One group is too large to be compared pair by pair.
+    # One group is too large for a small bucket.
     texts += [[*texts[0][:-1], f"end{i}"] for i in range(60)]
     docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     sets = [{tuple(t[i : i + 5]) for i in range(len(t) - 4)} for t in texts]
@@ -40,13 +41,18 @@ def test_near_duplicates_match_brute_force(spark):
             i = parent[i]
         return i
 
+    near = [set() for _ in texts]
     for i in range(len(texts)):
         for j in range(i):
             if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
                 a, b = sorted((root(i), root(j)))
                 parent[b] = a
-    found = {r.doc_id: r.class_id for r in jaccard_join.near_duplicates(docs).collect()}
-    assert found == {i: root(i) for i in range(len(texts))}
+                if sets[i] != sets[j]:
+                    near[i].add(frozenset(sets[j]))
+                    near[j].add(frozenset(sets[i]))
+    monkeypatch.setattr(crowds, "BLOCK_SETS", block_sets)
+    found = {r.doc_id: (r.class_id, r.n_links) for r in jaccard_join.near_duplicates(docs).collect()}
+    assert found == {i: (root(i), len(near[i])) for i in range(len(texts))}
     kept = {r.doc_id for r in jaccard_join.drop_near_duplicates(docs).collect()}
     assert kept == {root(i) for i in range(len(texts))}
 
