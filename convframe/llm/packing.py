@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -91,6 +92,12 @@ class WordEncoder(dict):
         return out
 
 
+@lru_cache(maxsize=1)
+def word_encoder(tokenizer_json: str) -> WordEncoder:
+    """The encoder of this process, so that later tasks know the words of earlier ones."""
+    return WordEncoder(tokenizer_json)
+
+
 def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 1, id_col: str = "doc_id",
                     text_col: str = "text", keep_ids: bool = False) -> DataFrame:
     """Each document's ids, then ``end_id``, cut into pieces of at most ``capacity`` ids.
@@ -106,15 +113,13 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     if keep_ids:
         fields.append(T.StructField("ids", T.ArrayType(T.IntegerType())))
     last = np.array([end_id], "<u4").tobytes()
-    encoders: list[WordEncoder] = []
 
     def cut(batch: pa.RecordBatch) -> dict:
-        if not encoders:
-            encoders.append(WordEncoder(vocabulary.value))
+        encoder = word_encoder(vocabulary.value)
         rows, pieces = [], []
         texts = [t or "" for t in batch.column(1).to_pylist()]
         for low in range(0, len(texts), 1000):
-            for row, ids in enumerate(encoders[0].encode(texts[low : low + 1000]), low):
+            for row, ids in enumerate(encoder.encode(texts[low : low + 1000]), low):
                 ids += last
                 for at in range(0, len(ids), 4 * capacity):
                     rows.append(row)
