@@ -4,7 +4,8 @@ Known shapes (assignments, access keys, hex strings) are matched by pattern.
 Strings of unknown shape are found by how random they look: within each
 maximal run of a character class, a window of fixed width slides one
 character at a time, keeping the count of every character in it, so that the
-Shannon entropy of each window costs constant work. Windows at or above the
+Shannon entropy of each window costs constant work. A pattern's match divides a
+run, and the windows slide over what lies on either side of it. Windows at or above the
 class's threshold are merged into spans. Strings that match an allow-list
 (identifiers and alphabets that look random but are public) are left out.
 
@@ -30,6 +31,8 @@ _ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
+#: Characters that no pattern covers, in a mask of the text.
+_FREE = re.compile(rb"\0+")
 
 #: Character classes: a maximal run, the window's width and the least entropy in bits per character.
 CLASSES = (
@@ -72,7 +75,11 @@ def random_spans(run: str, width: int, bits: float) -> list[tuple[int, int]]:
 
 
 def find_secrets(text: str, allow: re.Pattern[str]) -> list[tuple[str, int, int]]:
-    """All spans of one text as (kind, start, end) in code points; entropy spans only where no pattern matched."""
+    """All spans of one text as (kind, start, end) in code points.
+
+    Patterns come first. Entropy windows slide over each stretch of a run that
+    no pattern covers, and a stretch is judged as if it stood alone.
+    """
     spans: list[tuple[str, int, int]] = []
     lowered = text.lower()
     if any(word in lowered for word in _KEYWORDS):
@@ -83,17 +90,27 @@ def find_secrets(text: str, allow: re.Pattern[str]) -> list[tuple[str, int, int]
     covered = bytearray(len(text)) if spans else None
     for _, start, end in spans:
         covered[start:end] = b"\1" * (end - start)
+
+    def public(part: str) -> bool:
+        return part.isalpha() or part.isdigit() or bool(allow.fullmatch(part))
+
+    random: list[tuple[int, int]] = []
     for pattern, width, bits in CLASSES:
         for m in pattern.finditer(text):
-            run, at = m[0], m.start()
-            if run.isalpha() or run.isdigit() or allow.fullmatch(run):
+            if public(m[0]):
                 continue
-            for a, b in random_spans(run, width, bits):
-                start, end = at + a, at + b
-                covered = covered or bytearray(len(text))
-                if 1 not in covered[start:end]:
-                    spans.append(("entropy", start, end))
-                    covered[start:end] = b"\1" * (end - start)
+            for free in _FREE.finditer(covered, *m.span()) if covered else (m,):
+                start, end = free.span()
+                if end - start >= width and (free is m or not public(text[start:end])):
+                    random += [(start + a, start + b) for a, b in random_spans(text[start:end], width, bits)]
+    last = -1
+    for start, end in sorted(random):
+        # Windows of both classes may find the same string.
+        if start < last:
+            spans[-1] = ("entropy", spans[-1][1], max(last, end))
+        else:
+            spans.append(("entropy", start, end))
+        last = spans[-1][2]
     return spans
 
 
