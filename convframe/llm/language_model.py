@@ -6,13 +6,13 @@ gathered over all training texts: every block sends its counts to parts of the
 hash space, one task adds up each part, and the blocks get back the exact
 counts of just the words they hold. Word-pair counts end in a Bloom filter that
 is small enough to send to every worker: a pair whose count reaches the n-th
-power of two is entered under the levels 1 to n, and a reader probes level
+power of two is entered under the levels 0 to n, and a reader probes level
 after level until one is missing. A pair's probability joins that count with
 the word's own probability:
 
     P(w | h) = (count(h, w) + strength * P(w)) / (count(h) + strength)
 
-The filter's size has a fixed upper bound. If all repeated pairs would need
+The filter's size has a fixed upper bound. If all pairs would need
 more, the least count that a pair needs to be entered rises until they fit;
 rarer pairs are then judged by their words alone. No text or token is left out.
 """
@@ -114,7 +114,7 @@ def _merged(table: pa.Table, keys: str = "keys", counts: str = "counts") -> tupl
 
 
 def count_tokens(blocks: DataFrame, n_parts: int, pairs: bool) -> DataFrame:
-    """Counts over all training texts, of words or of word pairs found at least twice, one row per part."""
+    """Counts over all training texts, of words or of word pairs, one row per part."""
 
     def count(batch: pa.RecordBatch) -> dict:
         rows = []
@@ -132,8 +132,6 @@ def count_tokens(blocks: DataFrame, n_parts: int, pairs: bool) -> DataFrame:
 
     def add(table: pa.Table) -> pa.Table:
         keys, n = _merged(table)
-        if pairs:
-            keys, n = keys[n > 1], n[n > 1]
         levels = np.bincount(np.log2(n).astype(np.int64), minlength=_TOP) if len(n) else np.zeros(_TOP, np.int64)
         return pa.table([[table.column("part")[0].as_py()], [keys.tobytes()], [n.tobytes()], [len(n)], [int(n.sum())],
                          [levels.tolist()]], schema=arrow)
@@ -181,7 +179,7 @@ def build_filter(pairs: DataFrame, n_parts: int, max_bytes: int = MAX_FILTER_BYT
         n[row.level] = row.n
     # A pair on level q takes q + 1 - least entries.
     needed = [sum(int(n[q]) * (q + 1 - low) for q in range(low, _TOP)) * BITS_PER_LEVEL / 8 for low in range(_TOP)]
-    least = next((low for low in range(1, _TOP) if needed[low] <= max_bytes), _TOP)
+    least = next((low for low in range(_TOP) if needed[low] <= max_bytes), _TOP)
 
     def enter(batch: pa.RecordBatch) -> dict:
         stretches = []

@@ -151,13 +151,22 @@ def test_scores_match_exact_counts(spark, odd_docs, no_docs):
         score = 0.0
         for (h, w), one in zip(zip(t, t[1:], strict=False), p, strict=True):
             n = pairs[h, w]
-            score += math.log10(((2 ** int(math.log2(n)) if n > 1 else 0) + 5 * one) / (single[h] + 5))
+            score += math.log10(((2 ** int(math.log2(n)) if n else 0) + 5 * one) / (single[h] + 5))
         assert rows[i].score == pytest.approx(score, rel=0.02)
         assert rows[i].n_tokens == len(t) - 1 and rows[i].n_known == sum(single[w] > 0 for w in t[1:])
     for df, n in ((odd_docs, 8), (no_docs, 0)):
         assert language_model.score_texts(df.selectExpr("*", "false held"), "held").count() == n
 
 
+def test_pairs_seen_once_raise_the_score(spark):
+    docs = spark.createDataFrame([(1, "a b c d", False), (2, "a b c d", True), (3, "d b a c", True)],
+                                 "doc_id int, text string, held boolean")
+    rows = {r.doc_id: r for r in language_model.score_texts(docs, "held", strength=5.0).collect()}
+    assert rows[2].base_score == pytest.approx(rows[3].base_score)
+    # Five words of probability 2 / 11 each, all seen once after the word before.
+    assert rows[2].score == pytest.approx(5 * math.log10((1 + 5 * 2 / 11) / 6)) and rows[2].score > rows[3].score + 1
+
+
 def test_filter_bound_raises_the_least_count(spark):
     docs = spark.createDataFrame([(i, f"x{i % 50} y{i % 50} " * (1 + i % 50)) for i in range(400)], "doc_id int, text string")
     blocks = language_model.token_blocks(docs.selectExpr("*", "false held"), "doc_id", "text", "held")
