@@ -5,16 +5,15 @@ each a list of distinct word hashes and the tokens' places in it. Counts are
 gathered over all training texts: every block sends its counts to parts of the
 hash space, one task adds up each part, and the blocks get back the exact
 counts of just the words they hold. Word-pair counts end in a Bloom filter that
-is small enough to send to every worker: a pair whose count reaches the n-th
-power of two is entered under the levels 0 to n, and a reader probes level
-after level until one is missing. A pair's probability joins that count with
-the word's own probability:
+is cut into slices by the same parts: a pair whose count reaches the n-th power
+of two is entered under the levels 0 to n, and a reader probes level after level
+until one is missing. Each slice answers the pairs of its part for all blocks in
+the task that built it. A slice has a bounded size, the number of slices grows
+with the texts, and every pair is entered, so a text's score does not get coarser
+with more data. A pair's probability joins its count with the word's own
+probability:
 
     P(w | h) = (count(h, w) + strength * P(w)) / (count(h) + strength)
-
-The filter's size has a fixed upper bound. If all pairs would need
-more, the least count that a pair needs to be entered rises until they fit;
-rarer pairs are then judged by their words alone. No text or token is left out.
 """
 
 from __future__ import annotations
@@ -32,10 +31,11 @@ from convframe.llm.textops import WordHashes, arrow_schema, documents, map_batch
 BLOCK_TOKENS = 1_000_000
 #: Tokens whose counts meet in one part of the hash space.
 PART_TOKENS = 2_000_000
-BITS_PER_LEVEL = 12
+#: At six probes about one unseen pair in 8,000 is taken for one seen once.
+BITS_PER_LEVEL = 24
 PROBES = 6
-#: Bytes of the filter, at most.
-MAX_FILTER_BYTES = 128 << 20
+#: Bytes by which pairs are told apart within a part of the hash space.
+PAIR_BYTES = 5
 #: The token that ends every text; it holds blanks, so no word equals it.
 _END = b"end of text"
 _TOP = 40
@@ -50,6 +50,17 @@ def _pair_keys(before: np.ndarray, words: np.ndarray) -> np.ndarray:
     return mix(before * np.uint64(3) + words)
 
 
+def _planes(values: np.ndarray, width: int = 4) -> bytes:
+    """The low ``width`` bytes of integers, all first bytes first, so that bytes that are mostly zero compress."""
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize)[:, :width].T.tobytes()
+
+
+def _from_planes(packed: bytes, width: int = 4) -> np.ndarray:
+    out = np.zeros((len(packed) // width, 8), np.uint8)
+    out[:, :width] = np.frombuffer(packed, np.uint8).reshape(width, -1).T
+    return out.view(np.int64)[:, 0]
+
+
 def token_blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str) -> DataFrame:
     """Blocks of texts: ids, held-out flags and token counts per text, distinct hashes, token places."""
     id_type = docs.schema[id_col].dataType
@@ -74,7 +85,7 @@ def token_blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str) ->
                 out["held"].append(batch.column(1)[first:row].to_pylist())
                 out["sizes"].append([len(t) for t in tokens])
                 out["keys"].append(keys.tobytes())
-                out["places"].append(places.astype(np.uint32).tobytes())
+                out["places"].append(_planes(places))
                 tokens, first, size = [], row, 0
         return out
 
@@ -85,7 +96,7 @@ def token_blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str) ->
 def _unpack(block: dict) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Distinct hashes, token places, places of the tokens before, and each token's text."""
     keys = np.frombuffer(block["keys"], np.uint64)
-    places = np.frombuffer(block["places"], np.uint32).astype(np.int64)
+    places = _from_planes(block["places"])
     sizes = np.array(block["sizes"])
     # Every text ends with the end token, which also stands before its first word.
     before = np.r_[places[-1:], places[:-1]]
@@ -106,96 +117,98 @@ _COUNTS = [T.StructField("part", T.IntegerType()), T.StructField("keys", T.Binar
 def _merged(table: pa.Table, keys: str = "keys", counts: str = "counts") -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of several packed lists with the sums of their counts."""
     key = np.frombuffer(b"".join(table.column(keys).to_pylist()), np.uint64)
-    n = np.frombuffer(b"".join(table.column(counts).to_pylist()), np.int64)
+    return _summed(key, np.frombuffer(b"".join(table.column(counts).to_pylist()), np.int64))
+
+
+def _summed(key: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     order = np.argsort(key, kind="stable")
     key, n = key[order], n[order]
     first = np.flatnonzero(np.r_[True, key[1:] != key[:-1]]) if len(key) else np.empty(0, np.int64)
     return key[first], np.add.reduceat(n, first) if len(first) else n
 
 
-def count_tokens(blocks: DataFrame, n_parts: int, pairs: bool) -> DataFrame:
-    """Counts over all training texts, of words or of word pairs, one row per part."""
+def count_words(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """Word counts over all training texts, one row per part."""
 
     def count(batch: pa.RecordBatch) -> dict:
         rows = []
         for block in batch.to_pylist():
-            keys, places, before, text = _unpack(block)
+            keys, places, _, text = _unpack(block)
             train = ~np.array(block["held"], bool)[text]
-            if pairs:
-                found, n = np.unique(_pair_keys(keys[before[train]], keys[places[train]]), return_counts=True)
-            else:
-                n = np.bincount(places[train], minlength=len(keys))
-                found, n = keys[n > 0], n[n > 0]
-            rows += _split(found, n.astype(np.int64), n_parts)
+            n = np.bincount(places[train], minlength=len(keys))
+            rows += _split(keys[n > 0], n[n > 0].astype(np.int64), n_parts)
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         return {f.name: list(c) for f, c in zip(_COUNTS, columns, strict=True)}
 
     def add(table: pa.Table) -> pa.Table:
         keys, n = _merged(table)
-        levels = np.bincount(np.log2(n).astype(np.int64), minlength=_TOP) if len(n) else np.zeros(_TOP, np.int64)
-        return pa.table([[table.column("part")[0].as_py()], [keys.tobytes()], [n.tobytes()], [len(n)], [int(n.sum())],
-                         [levels.tolist()]], schema=arrow)
+        return pa.table([[table.column("part")[0].as_py()], [keys.tobytes()], [n.tobytes()], [len(n)], [int(n.sum())]],
+                        schema=arrow)
 
-    schema = T.StructType([*_COUNTS, T.StructField("n_keys", T.LongType()), T.StructField("total", T.LongType()),
-                           T.StructField("levels", T.ArrayType(T.LongType()))])
+    schema = T.StructType([*_COUNTS, T.StructField("n_keys", T.LongType()), T.StructField("total", T.LongType())])
     arrow = arrow_schema(schema)
     parts = map_batches(blocks.select("held", "sizes", "keys", "places"), count, _COUNTS)
-    return saved(parts.groupBy("part").applyInArrow(add, schema), "pair-counts" if pairs else "word-counts")
+    return saved(parts.groupBy("part").applyInArrow(add, schema), "word-counts")
 
 
 class PairFilter:
-    """Bloom filter of (pair, level), one stretch of bits per part of the hash space."""
-
-    def __init__(self, n_parts: int, least: int, stretches: dict[int, bytes]) -> None:
-        sizes = np.array([len(stretches.get(p, b"\0")) for p in range(n_parts)])
-        self.n_parts, self.least = n_parts, least
-        self.starts, self.bits = np.cumsum(sizes) - sizes, sizes.astype(np.uint64) * np.uint64(8)
-        self.bytes = np.frombuffer(b"".join(stretches.get(p, b"\0") for p in range(n_parts)), np.uint8)
-
-    def counts(self, keys: np.ndarray) -> np.ndarray:
-        """The power of two that each pair's count has reached; 0 for pairs that were not entered."""
-        part = _parts(keys, self.n_parts)
-        found, alive = np.zeros(len(keys), np.int64), np.arange(len(keys))
-        for level in range(self.least, _TOP):
+    """Bloom filter of (pair, level) for the pairs of one part of the hash space."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+        keys, level = keys[counts > 0], np.log2(counts[counts > 0]).astype(np.int64)
+        self.size = np.uint64(8 * max(1, int((level + 1).sum()) * BITS_PER_LEVEL // 8))
+        own = np.zeros(int(self.size), bool)
+        for q in range(int(level.max(initial=-1)) + 1):
+            entered = keys[level >= q]
+            for probe in range(PROBES):
+                own[probe_bits(entered, q, probe, self.size).astype(np.int64)] = True
+        self.bytes = np.packbits(own, bitorder="little")
+
+    def levels(self, keys: np.ndarray) -> np.ndarray:
+        """The number of levels under which each pair was entered; 0 for unseen pairs."""
+        found, alive, level = np.zeros(len(keys), np.int8), np.arange(len(keys)), 0
+        while len(alive) and level < _TOP:
             for probe in range(PROBES):
-                at = probe_bits(keys[alive], level, probe, self.bits[part[alive]])
-                byte = self.bytes[self.starts[part[alive]] + (at >> np.uint64(3)).astype(np.int64)]
+                at = probe_bits(keys[alive], level, probe, self.size)
+                byte = self.bytes[(at >> np.uint64(3)).astype(np.int64)]
                 alive = alive[(byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
-            if not len(alive):
-                break
-            found[alive] = 1 << level
+            level += 1
+            found[alive] = level
         return found
 
 
-def probe_bits(keys: np.ndarray, level: int, probe: int, bits: np.ndarray | np.uint64) -> np.ndarray:
+def probe_bits(keys: np.ndarray, level: int, probe: int, bits: np.uint64) -> np.ndarray:
     return mix(keys + np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 % 2**64)) % bits
 
 
-def build_filter(pairs: DataFrame, n_parts: int, max_bytes: int = MAX_FILTER_BYTES) -> PairFilter:
-    """The filter of all counted pairs, of at most ``max_bytes`` and a byte per part."""
-    sums = pairs.select(F.posexplode("levels").alias("level", "n")).groupBy("level").agg(F.sum("n").alias("n")).collect()
-    n = np.zeros(_TOP, np.int64)
-    for row in sums:
-        n[row.level] = row.n
-    # A pair on level q takes q + 1 - least entries.
-    needed = [sum(int(n[q]) * (q + 1 - low) for q in range(low, _TOP)) * BITS_PER_LEVEL / 8 for low in range(_TOP)]
-    least = next((low for low in range(_TOP) if needed[low] <= max_bytes), _TOP)
-
-    def enter(batch: pa.RecordBatch) -> dict:
-        stretches = []
-        for packed, counts in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
-            keys, level = np.frombuffer(packed, np.uint64), np.log2(np.frombuffer(counts, np.int64)).astype(np.int64)
-            entries = int(np.maximum(level + 1 - least, 0).sum())
-            own = np.zeros(8 * max(1, entries * BITS_PER_LEVEL // 8), bool)
-            for q in range(least, int(level.max(initial=0)) + 1):
-                for probe in range(PROBES):
-                    own[probe_bits(keys[level >= q], q, probe, np.uint64(len(own))).astype(np.int64)] = True
-            stretches.append(np.packbits(own, bitorder="little").tobytes())
-        return {"part": batch.column(0), "bits": stretches}
-
-    fields = [T.StructField("part", T.IntegerType()), T.StructField("bits", T.BinaryType())]
-    rows = map_batches(pairs.select("part", "keys", "counts"), enter, fields).toLocalIterator()
-    return PairFilter(n_parts, least, {r.part: bytes(r.bits) for r in rows})
+def _pair_levels(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """(block, part, found): the filter's levels of each block's distinct pairs, in hash order."""
+    fields = [T.StructField("block", T.LongType()), *_COUNTS]
+
+    def ask(batch: pa.RecordBatch) -> dict:
+        rows = []
+        for block in batch.to_pylist():
+            keys, places, before, text = _unpack(block)
+            train = ~np.array(block["held"], bool)[text]
+            pairs, which = np.unique(_pair_keys(keys[before], keys[places]), return_inverse=True)
+            n = np.bincount(which, train, len(pairs)).astype(np.int64)
+            edges = np.searchsorted(_parts(pairs, n_parts), np.arange(n_parts + 1)).tolist()
+            rows += [(block["block"], p, _planes(pairs[a:b], PAIR_BYTES), _planes(n[a:b]))
+                     for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
+        return {f.name: list(c) for f, c in zip(fields, zip(*rows, strict=True), strict=True)}
+
+    schema = T.StructType([*fields[:2], T.StructField("found", T.BinaryType())])
+    arrow = arrow_schema(schema)
+
+    def answer(asked: pa.Table) -> pa.Table:
+        lists = [_from_planes(packed, PAIR_BYTES).view(np.uint64) for packed in asked.column("keys").to_pylist()]
+        counts = [_from_planes(packed) for packed in asked.column("counts").to_pylist()]
+        own = PairFilter(*_summed(np.concatenate(lists), np.concatenate(counts)))
+        found = [own.levels(keys).tobytes() for keys in lists]
+        return pa.table([asked.column("block"), asked.column("part"), found], schema=arrow)
+
+    asked = map_batches(blocks.select("block", "held", "sizes", "keys", "places"), ask, fields)
+    return asked.groupBy("part").applyInArrow(answer, schema)
 
 
 def _word_counts(blocks: DataFrame, words: DataFrame, n_parts: int) -> DataFrame:
@@ -226,8 +239,8 @@ def _word_counts(blocks: DataFrame, words: DataFrame, n_parts: int) -> DataFrame
     return asked.groupBy("part").cogroup(words.select("part", "keys", "counts").groupBy("part")).applyInArrow(answer, schema)
 
 
-def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col: str = "doc_id", text_col: str = "text",
-                max_filter_bytes: int = MAX_FILTER_BYTES) -> DataFrame:
+def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col: str = "doc_id",
+                text_col: str = "text") -> DataFrame:
     """Score every row of ``docs``; those where the boolean column ``held_out`` is false or null also train.
 
     Per row: id, held_out, n_tokens, n_known (tokens seen in training),
@@ -236,15 +249,12 @@ def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col
     Repeated rows are scored and counted each. Without training texts every
     token is unseen. No rows give no rows.
     """
-    spark = docs.sparkSession
     held = docs.select(id_col, text_col, F.coalesce(F.col(held_out), F.lit(False)).alias("_held"))
     blocks = token_blocks(held, id_col, text_col, "_held")
     n_tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     n_parts = max(1, ceil(n_tokens / PART_TOKENS))
-    words = count_tokens(blocks, n_parts, pairs=False)
+    words = count_words(blocks, n_parts)
     total, distinct = (x or 0 for x in words.agg(F.sum("total"), F.sum("n_keys")).first())
-    pair_filter = spark.sparkContext.broadcast(
-        build_filter(count_tokens(blocks, n_parts, pairs=True), n_parts, max_filter_bytes))
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
         T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
@@ -256,12 +266,13 @@ def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         row = block.to_pylist()[0]
         keys, places, before, text = _unpack(row)
-        answers = sorted(zip(counts.column("part").to_pylist(), counts.column("found").to_pylist(), strict=True))
-        n = np.frombuffer(b"".join(a for _, a in answers), np.int64)
+        answers = sorted(zip(*(counts.column(c).to_pylist() for c in ("pairs", "part", "found")), strict=True))
+        n = np.frombuffer(b"".join(a for pairs, _, a in answers if not pairs), np.int64)
+        levels = np.frombuffer(b"".join(a for pairs, _, a in answers if pairs), np.int8).astype(np.int64)
         single = (n + 1) / (total + distinct + 1)
-        pair, inverse = np.unique(before * len(keys) + places, return_inverse=True)
-        first, second = pair // len(keys), pair % len(keys)
-        both = np.minimum(pair_filter.value.counts(_pair_keys(keys[first], keys[second])), np.minimum(n[first], n[second]))
+        _, at, inverse = np.unique(_pair_keys(keys[before], keys[places]), return_index=True, return_inverse=True)
+        first, second = before[at], places[at]
+        both = np.minimum((1 << levels) >> 1, np.minimum(n[first], n[second]))
         joint = np.log10((both + strength * single[second]) / (n[first] + strength))
         size = len(row["ids"])
         return pa.table([
@@ -269,7 +280,8 @@ def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col
             np.bincount(text, np.log10(single)[places], size), np.bincount(text, joint[inverse], size),
         ], schema=arrow)
 
-    answers = _word_counts(blocks, words, n_parts)
+    answers = _word_counts(blocks, words, n_parts).withColumn("pairs", F.lit(False)).unionByName(
+        _pair_levels(blocks, n_parts).withColumn("pairs", F.lit(True)))
     return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
 
 

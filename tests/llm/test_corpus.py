@@ -167,12 +167,26 @@ def test_pairs_seen_once_raise_the_score(spark):
     assert rows[2].score == pytest.approx(5 * math.log10((1 + 5 * 2 / 11) / 6)) and rows[2].score > rows[3].score + 1
 
 
-def test_filter_bound_raises_the_least_count(spark):
-    docs = spark.createDataFrame([(i, f"x{i % 50} y{i % 50} " * (1 + i % 50)) for i in range(400)], "doc_id int, text string")
-    blocks = language_model.token_blocks(docs.selectExpr("*", "false held"), "doc_id", "text", "held")
-    pairs = language_model.count_tokens(blocks, 2, pairs=True)
-    small = language_model.build_filter(pairs, 2, max_bytes=300)
-    assert small.least > 1 and len(small.bytes) <= 302
+def test_filter_grows_with_the_pairs():
+    rng = np.random.default_rng(2)
+    for size in (10, 1_000_000):
+        keys = rng.integers(0, 2**63, 2 * size, np.uint64)
+        counts = np.r_[rng.integers(1, 5, size), np.zeros(size, np.int64)]
+        levels = language_model.PairFilter(keys, counts).levels(keys)
+        exact = np.r_[np.log2(counts[:size]).astype(int) + 1, np.zeros(size, int)]
+        assert (levels >= exact).all() and (levels != exact).mean() < 0.001
+
+
+def test_scores_do_not_depend_on_slices(spark, monkeypatch):
+    rng = random.Random(6)
+    docs = spark.createDataFrame([(i, " ".join(words(rng, 200)), i % 4 == 0) for i in range(200)],
+                                 "doc_id int, text string, held boolean")
+    whole = {r.doc_id: r for r in language_model.score_texts(docs, "held").collect()}
+    monkeypatch.setattr(language_model, "PART_TOKENS", 3000)
+    for r in language_model.score_texts(docs, "held").collect():
+        assert r.base_score == pytest.approx(whole[r.doc_id].base_score)
+        # A pair wrongly found in one of the two filters moves a score of about -630 by 1.
+        assert r.score == pytest.approx(whole[r.doc_id].score, abs=3)
 
 
 def call(turn: int, name: str, arguments: object, conv: int = 1) -> tuple:
