@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convframe.llm.textops import arrow_schema, documents, map_batches, saved
+from convframe.llm.textops import arrow_schema, documents, list_array, map_batches, saved
 
 #: Tokens packed together by one task.
 GROUP_TOKENS = 1 << 22
@@ -132,7 +132,7 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
             "ids_crc32": [zlib.crc32(p) for _, p in pieces],
         }
         if keep_ids:
-            out["ids"] = [np.frombuffer(p, "<u4") for _, p in pieces]
+            out["ids"] = list_array([np.frombuffer(p, "<i4") for _, p in pieces], pa.int32())
         return out
 
     return map_batches(docs.select(id_col, text_col), cut, fields)
@@ -207,9 +207,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, max_documents: int | None = No
     return dealt.groupBy("_group").applyInArrow(pack, schema)
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, **options) -> DataFrame:
-    """Tokenise ``docs`` (doc_id, text) and pack the pieces into sequences of at most ``capacity`` tokens."""
-    return pack_pieces(tokenize_pieces(docs, tokenizer_path, capacity), capacity, **options)
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 4096, keep_ids: bool = False,
+                   **options) -> DataFrame:
+    """Tokenise ``docs`` (doc_id, text) and pack the pieces into sequences of at most ``capacity`` tokens.
+
+    ``keep_ids`` adds each piece's token ids, from which the sequences can be put together.
+    """
+    return pack_pieces(tokenize_pieces(docs, tokenizer_path, capacity, keep_ids=keep_ids), capacity, **options)
 
 
 def document_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -89,6 +89,15 @@ def test_packing_round_trip(odd_docs, no_docs, tokenizer_path):
     assert packing.pack_documents(no_docs, tokenizer_path).count() == 0
 
 
+def test_pipeline_returns_token_ids(spark, odd_docs):
+    import corpus_pipeline
+
+    rows = corpus_pipeline.pack(spark, odd_docs, "").collect()
+    assert {r.doc_id for r in rows} == {r.doc_id for r in odd_docs.collect()}
+    for r in rows:
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+
+
 def test_words_encode_like_whole_texts(tokenizer_path):
     from tokenizers import Tokenizer
 
