@@ -1,6 +1,8 @@
 """Licence notices in text, by the Dice coefficient of word bigrams with known notices.
 
-A text is cut into lines and blank-line separated paragraphs. A passage and a
+A text is cut into lines and blank-line separated paragraphs. A line that matches
+no notice is compared again by its sentences, and these from the words that grant
+a licence on, so a notice is found inside a longer line too. A passage and a
 template are both normalised (lower case, words of letters, digits and dots)
 and compared as sets of word bigrams; the Dice coefficient is twice the shared
 bigrams over the sum of both sizes. With a threshold t only templates whose
@@ -25,30 +27,67 @@ from pyspark.sql import functions as F
 
 from convframe.llm.textops import documents
 
-#: Short notices by which works declare their licence, by SPDX identifier.
+_BSD_GRANT = ("Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
+              " the following conditions are met:")
+_BSD_SOURCE = ("1. Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+               " following disclaimer.")
+_BSD_BINARY = ("2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the"
+               " following disclaimer in the documentation and/or other materials provided with the distribution.")
+_BSD_NAMES = ("3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
+              " products derived from this software without specific prior written permission.")
+
+#: Notices by which works declare their licence, titles and paragraphs of licence texts, by SPDX expression.
 NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in"
         " compliance with the License.",
+        "Apache License Version 2.0, January 2004",
     ),
     "MIT": (
         "Released under the MIT License.",
         "Licensed under the MIT License.",
         "This project is licensed under the terms of the MIT license.",
+        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
+        " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
+        " limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the"
+        " Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions:",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions of"
+        " the Software.",
+        "THE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO"
+        " THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"
+        " AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF"
+        " CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS"
+        " IN THE SOFTWARE.",
+    ),
+    "BSD-2-Clause": (" ".join([_BSD_GRANT, _BSD_SOURCE, _BSD_BINARY]),),
+    "BSD-2-Clause OR BSD-3-Clause": (
+        _BSD_GRANT, _BSD_SOURCE, _BSD_BINARY,
+        "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED WARRANTIES,"
+        " INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE"
+        " DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,"
+        " SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR"
+        " SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY,"
+        " WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE"
+        " USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.",
     ),
     "BSD-3-Clause": (
         "Licensed under the BSD 3-Clause License.",
         "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
+        " ".join([_BSD_GRANT, _BSD_SOURCE, _BSD_BINARY, _BSD_NAMES]),
+        _BSD_NAMES,
     ),
-    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",),
+    "GPL-2.0": ("This work is licensed under the GNU General Public License, version 2.",
+                "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     "GPL-3.0": (
         "This work is licensed under the GNU General Public License, version 3.",
         "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General"
         " Public License as published by the Free Software Foundation, either version 3 of the License, or (at your"
         " option) any later version.",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
     ),
-    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",),
+    "LGPL-3.0": ("This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ),
@@ -65,6 +104,9 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "proprietary": ("All rights reserved.",),
 }
 
+#: Where a line is cut into sentences, and a sentence before the words that grant a licence.
+_SENTENCE = r"(?<=[.!?])\s+(?!\d)"
+_GRANT = r"(?i)\s+(?=(?:re)?licen[sc]ed under\b|released under\b)"
 _TEMPLATE = "array<struct<license:string,size:int,bigrams:array<string>>>"
 #: Characters of all templates together that may travel in a plan.
 MAX_TEMPLATE_CHARS = 4_000_000
@@ -141,10 +183,22 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, tuple[str, ...]] = NOTI
 
         return _let(word_bigrams(passage), compare)
 
-    passages = F.when(worth(text), F.filter(F.array_union(lines, paragraphs), worth)).otherwise(
-        F.array().cast("array<string>"))
-    found = F.transform(passages, lambda p: F.struct(best(p).alias("best"), p.alias("passage")))
-    kept = F.filter(found, lambda f: f["best"]["d"] <= -threshold)
+    def compared(passages: Column) -> Column:
+        return F.transform(F.filter(passages, worth), lambda p: F.struct(best(p).alias("best"), p.alias("passage")))
+
+    def matches(f: Column) -> Column:
+        return F.coalesce(f["best"]["d"] <= -threshold, F.lit(False))
+
+    def with_parts(found: Column, cuts: tuple[str, ...]) -> Column:
+        """The matches, and those among the parts of single lines that do not match whole."""
+        if not cuts:
+            return F.filter(found, matches)
+        rest = F.filter(found, lambda f: ~matches(f) & ~F.contains(f["passage"], F.lit("\n")))
+        parts = F.array_distinct(F.flatten(F.transform(rest, lambda f: F.split(f["passage"], cuts[0]))))
+        return F.concat(F.filter(found, matches), _let(compared(parts), lambda p: with_parts(p, cuts[1:])))
+
+    passages = F.when(worth(text), F.array_union(lines, paragraphs)).otherwise(F.array().cast("array<string>"))
+    kept = F.array_distinct(_let(compared(passages), lambda found: with_parts(found, (_SENTENCE, _GRANT))))
     return docs.select(id_col, F.transform(kept, lambda f: F.struct(
         f["best"]["license"].alias("license"), (-f["best"]["d"]).alias("dice"), f["passage"].alias("passage"),
     )).alias("licenses"))
