@@ -11,18 +11,20 @@ passages around those characters; the rest of a text can hold no span.
 from __future__ import annotations
 
 import re
+from heapq import nsmallest
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convframe.llm.char_tagger import CharTagger, char_classes
-from convframe.llm.textops import documents, map_batches, sha256_hex, span_list
+from convframe.llm.textops import documents, map_batches, saved, sha256_hex, span_list
 
 KINDS = ("email", "ip", "card", "phone", "tagged")
-#: Windows that the tagger is trained on, at most; chosen by a hash of their text.
+#: Windows that the tagger is trained on, at most; chosen by a hash of their text within each kind.
 MAX_WINDOWS = 3_000
 WIDTH = 96
 #: Characters read on either side of a digit or ``@``.
@@ -81,11 +83,17 @@ def passages(text: str) -> list[tuple[int, int]]:
 
 
 def training_windows(docs: DataFrame, text_col: str = "text", max_windows: int = MAX_WINDOWS) -> list[tuple[str, list[int]]]:
-    """At most ``max_windows`` distinct passages with a tag per character, from the patterns."""
-    fields = [T.StructField("passage", T.StringType()), T.StructField("tags", T.ArrayType(T.IntegerType()))]
+    """At most ``max_windows`` distinct passages with a tag per character, from the patterns.
+
+    Each kind of span has the same share of them, and so have passages without
+    a span, however common or rare they are in the texts.
+    """
+    fields = [T.StructField("kind", T.IntegerType()), T.StructField("rank", T.LongType()),
+              T.StructField("passage", T.StringType()), T.StructField("tags", T.ArrayType(T.IntegerType()))]
+    share = max_windows // len(KINDS)
 
     def cut(batch: pa.RecordBatch) -> dict:
-        found: dict[str, list[int]] = {}
+        found: list[dict[str, list[int]]] = [{} for _ in KINDS]
         for text in batch.column(0).to_pylist():
             if not text or not _HINT.search(text):
                 continue
@@ -94,12 +102,23 @@ def training_windows(docs: DataFrame, text_col: str = "text", max_windows: int =
                 tags[start:end] = KINDS.index(kind) + 1
             for start, end in passages(text):
                 for at in range(start, end, WIDTH):
-                    found[text[at : min(end, at + WIDTH)]] = tags[at : min(end, at + WIDTH)].tolist()
-        return {"passage": list(found), "tags": list(found.values())}
-
-    windows = map_batches(docs.select(text_col), cut, fields)
-    rows = windows.orderBy(F.xxhash64("passage"), "passage").limit(max_windows).collect()
-    return [(r.passage, r.tags) for r in rows]
+                    own = tags[at : min(end, at + WIDTH)].tolist()
+                    for kind in set(own) - {0} or {0}:
+                        found[kind][text[at : min(end, at + WIDTH)]] = own
+        rows = []
+        for kind, windows in enumerate(found):
+            # No other passage of the batch can be among the lowest of the whole table.
+            ranked = ((xxhash.xxh3_64_intdigest(p.encode("utf-8", "surrogatepass")) >> 1, p) for p in windows)
+            rows += [(kind, rank, p, windows[p]) for rank, p in nsmallest(share, ranked)]
+        return {f.name: [r[i] for r in rows] for i, f in enumerate(fields)}
+
+    windows = saved(map_batches(docs.select(text_col), cut, fields), "tagger-windows")
+    chosen: dict[tuple[int, str], list[int]] = {}
+    for kind in [*range(1, len(KINDS)), 0]:
+        own = windows.where(F.col("kind") == kind).groupBy("rank", "passage").agg(F.min("tags").alias("tags"))
+        for r in own.orderBy("rank", "passage").limit(share).collect():
+            chosen.setdefault((r.rank, r.passage), r.tags)
+    return [(passage, tags) for (_, passage), tags in sorted(chosen.items())]
 
 
 def train_tagger(windows: list[tuple[str, list[int]]], steps: int = 200) -> CharTagger | None:
