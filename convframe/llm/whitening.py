@@ -124,13 +124,13 @@ def leading_eigenpairs(product: Product, width: int, k: int, inner_steps: int =
     raise ArithmeticError(f"{k - len(values)} of {k} eigenpairs have not converged in {max_rounds} rounds")
 
 
-def usable_vectors(df: DataFrame, vec_col: str) -> DataFrame:
-    """Rows whose vector can be used: not null, all entries finite and at most 2**40 in size, and of the most common length.
+def usable_vectors(df: DataFrame, vec_col: str, largest: float = LARGEST) -> DataFrame:
+    """Rows whose vector can be used: not null, all entries finite and at most ``largest`` in size, of the most common length.
 
     Of equally common lengths the largest counts.
     """
     fine = F.col(vec_col).isNotNull() & F.forall(
-        vec_col, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) <= LARGEST), F.lit(False)))
+        vec_col, lambda x: F.coalesce(~F.isnan(x) & (F.abs(x) <= largest), F.lit(False)))
     rows = df.where(fine)
     lengths = rows.groupBy(F.size(vec_col).alias("width")).count().orderBy(F.desc("count"), F.desc("width"))
     width = lengths.first()
