@@ -41,13 +41,14 @@ def _matrix_to_list(mat: np.ndarray, arrow_type=pa.float32()) -> pa.Array:
 
 
 def spread_rows(df: DataFrame) -> DataFrame:
-    """Deal the rows evenly over at least as many partitions as there are cores.
+    """Deal the rows evenly over partitions whose number follows the size of the data.
 
-    The network costs far more per image than moving its pixels, so every
-    input is dealt out anew, whatever partitions its own steps left.
+    The network costs far more per image than moving its pixels, so few or
+    uneven partitions left by earlier steps would idle most cores. Adaptive
+    execution keeps at least one partition per core where there is enough data,
+    and splits partitions beyond its advisory size.
     """
-    spark = df.sparkSession
-    return df.repartition(max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+    return df.hint("rebalance")
 
 
 def broadcast_model(spark: SparkSession, model: Model):
