@@ -51,6 +51,14 @@ def test_adam_first_step_values():
     np.testing.assert_allclose(p["w"], [-0.000999994, -0.000240253, 0.0], atol=1e-9)
 
 
+def test_plain_start_has_he_uniform_kernels():
+    weights = TrainConfig(plain_start=True).start_weights()
+    for name, inputs in (("conv_kernel", 9), ("hidden_kernel", 5408)):
+        limit = np.sqrt(6 / inputs)
+        assert 0.9 * limit < np.abs(weights[name]).max() <= limit * (1 + 1e-6)
+    assert np.abs(TrainConfig().start_weights()["conv_kernel"]).max() < np.sqrt(6 / 9) / 254
+
+
 def test_minibatch_sizes(spark):
     from convframe.operators.batching import assign_minibatches, shard_rows
 
