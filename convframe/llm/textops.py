@@ -31,16 +31,31 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+#: Arrow bytes that a batch function sees at once; what it builds from them is many times larger.
+SLICE_BYTES = 4 << 20
+
+
+def slices(batch: pa.RecordBatch, size: int) -> Iterator[pa.RecordBatch]:
+    """``batch`` in order, in parts of at most ``size`` bytes or one row."""
+    if batch.num_rows < 2 or batch.nbytes <= size:
+        yield batch
+    else:
+        half = batch.num_rows // 2
+        yield from slices(batch.slice(0, half), size)
+        yield from slices(batch.slice(half), size)
+
+
 def map_batches(
-    df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, pa.Array | list]], fields: list[T.StructField]
+    df: DataFrame, fn: Callable[[pa.RecordBatch], dict[str, pa.Array | list]], fields: list[T.StructField],
+    slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """Apply ``fn`` to every Arrow batch of ``df``; it returns the columns named in ``fields``."""
+    """Apply ``fn`` to the rows of ``df``, some megabytes at a time; it returns the columns named in ``fields``."""
     ship_package(df.sparkSession)
     schema = T.StructType(fields)
     arrow = arrow_schema(schema)
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in slices(whole, slice_bytes)):
             if batch.num_rows:
                 columns = fn(batch)
                 yield pa.RecordBatch.from_arrays(
@@ -64,11 +79,19 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
 class WordHashes(dict):
     """64-bit hashes of words, the same in every process, kept for words seen before."""
 
-    LIMIT = 1_000_000
+    #: Bytes of words and their entries that are kept at most.
+    LIMIT = 64 << 20
+    ENTRY = 170
+
+    def __init__(self) -> None:
+        super().__init__()
+        self.room = self.LIMIT
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.LIMIT:
+        self.room -= len(word) + self.ENTRY
+        if self.room < 0:
             self.clear()
+            self.room = self.LIMIT - len(word) - self.ENTRY
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
