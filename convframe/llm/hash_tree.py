@@ -83,7 +83,7 @@ def number_slots(df: DataFrame, group_col: str, out_col: str = "slot") -> DataFr
 
     Rows are written once with the partition they came from; each (group,
     partition) block is numbered on its own and starts where the earlier
-    blocks of its group end.
+    blocks of its group end. Rows whose group is null form one group.
     """
     block = [group_col, "_block"]
     rows = saved(df.withColumn("_block", F.spark_partition_id()).withColumn("_row", F.monotonically_increasing_id()),
@@ -92,9 +92,12 @@ def number_slots(df: DataFrame, group_col: str, out_col: str = "slot") -> DataFr
     offsets = rows.groupBy(*block).count().select(
         *block, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before"))
     inside = F.row_number().over(Window.partitionBy(*block).orderBy("_row"))
-    return (rows.withColumn("_inside", inside).join(offsets, block)
+    # Null groups would not join, so blocks meet by a struct, which is never null.
+    key = F.struct(*block)
+    rows, offsets = rows.withColumn("_key", key), offsets.select(key.alias("_key"), "_before")
+    return (rows.withColumn("_inside", inside).join(offsets, "_key")
             .withColumn(out_col, F.col("_before") + F.col("_inside") - 1)
-            .drop("_block", "_row", "_before", "_inside"))
+            .drop("_key", "_block", "_row", "_before", "_inside"))
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:

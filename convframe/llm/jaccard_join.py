@@ -29,7 +29,8 @@ from pyspark.sql import types as T
 
 from convframe.llm.crowds import crowd_links
 from convframe.llm.phrase_index import split_words
-from convframe.llm.textops import WordHashes, arrow_schema, documents, list_array, map_batches, mix, saved
+from convframe.llm.textops import (WordHashes, arrow_schema, documents, keeping_columns, list_array, map_batches, mix,
+                                   saved)
 
 #: Buckets up to this size are compared pair by pair.
 SMALL_BUCKET = 16
@@ -52,10 +53,11 @@ def shingles(text: str | None, hashes: WordHashes, width: int = 5) -> np.ndarray
 def runs_for(threshold: float, recall: float) -> int:
     """Repetitions after which a pair at the threshold has met on the last level with probability ``recall``.
 
-    A set keeps 1 / threshold shingles per level on average, and a pair shares
-    2 t / (1 + t) of its shingles, so each level is one step of a branching process.
+    A set keeps 1 / threshold shingles per level on average. A pair shares the
+    least when one set contains the other: then one shingle per level is left in
+    common on average, so each level is one step of a critical branching process.
     """
-    shared = 2 / (1 + threshold)
+    shared = 1.0
     lost = 0.0
     for _ in range(LEVELS):
         lost = exp(-shared * (1 - lost))
@@ -234,10 +236,15 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     Rows that repeat both id and text become one. Texts without words stay.
     """
     found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options).where("has_words")
-    first = found.groupBy("class_id").agg(F.min(F.struct(id_col, "row"))["row"].alias("row"))
-    spare = found.select("row").distinct().join(first, "row", "left_anti")
-    marked = docs.withColumn("_row", F.xxhash64(id_col, text_col))
-    return marked.join(spare.withColumnRenamed("row", "_row"), "_row", "left_anti").dropDuplicates(["_row"]).select(*docs.columns)
+    row = F.struct(F.col(id_col).alias("id"), F.col("row"))
+    first = found.groupBy("class_id").agg(F.min(row).alias("_row"))
+    spare = found.select(row.alias("_row")).distinct().join(first, "_row", "left_anti")
+
+    def thin(own: DataFrame) -> DataFrame:
+        marked = own.withColumn("_row", F.struct(F.col(id_col).alias("id"), F.xxhash64(id_col, text_col).alias("row")))
+        return marked.join(spare, "_row", "left_anti").dropDuplicates(["_row"])
+
+    return keeping_columns(docs, thin, ["_row"])
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,13 +4,14 @@ E-mail addresses, IP addresses, payment cards and phone numbers in their
 standard forms are found by pattern and check digits. Those spans label the
 training windows of a character tagger, which then finds the same kinds of data
 in forms that the patterns miss, such as phone numbers without a country
-prefix. Every kind holds a digit or an ``@``, so the tagger reads only the
+prefix or addresses with blanks in them. Every kind holds a digit or an ``@``, so the tagger reads only the
 passages around those characters; the rest of a text can hold no span.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from heapq import nsmallest
 
 import numpy as np
@@ -36,6 +37,7 @@ _LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@" + _DOMAIN.pattern)
 _HINT = re.compile(r"[0-9@]")
 _PASSAGE = re.compile(r"[0-9@](?:[^0-9@]{0,%d}[0-9@])*" % (2 * MARGIN))
 
@@ -121,16 +123,39 @@ def training_windows(docs: DataFrame, text_col: str = "text", max_windows: int =
     return [(passage, tags) for (_, passage), tags in sorted(chosen.items())]
 
 
-def train_tagger(windows: list[tuple[str, list[int]]], steps: int = 200) -> CharTagger | None:
-    """A tagger of the labelled windows; every second phone number also appears without its plus sign."""
+def loosened(kind: str, text: str, form: int) -> str:
+    """A span in one of three forms that people write and the patterns miss."""
+    if kind == "phone":
+        # Without the country, without the plus sign, or with zeros in its place.
+        return (text[text.find(" ") + 1 :], text[1:], f"00{text[1:]}")[form] if text[0] == "+" else text
+    if kind == "card":
+        number = digits(text)
+        return (" . ", ".", "/")[form].join(number[i : i + 4] for i in range(0, len(number), 4))
+    if kind == "email":
+        name, _, host = text.partition("@")
+        return (f"{name} @ {host}", f"{name} @ {host.replace('.', ' . ')}", f"{name}@{host.replace('.', ' . ')}")[form]
+    return text.replace(".", (" . ", ". ", " .")[form])
+
+
+def _loosened_window(text: str, tags: list[int], form: int) -> tuple[str, list[int]]:
+    """A labelled window with each of its spans rewritten, cut to ``WIDTH`` characters."""
+    edges = [0, *(np.flatnonzero(np.diff(tags)) + 1).tolist(), len(tags)]
+    parts, marks = [], []
+    for start, end in zip(edges[:-1], edges[1:], strict=True):
+        part = text[start:end]
+        # A span that the window cuts off stays as it is.
+        if tags[start] and start and end < len(text):
+            part = loosened(KINDS[tags[start] - 1], part, form)
+        parts.append(part)
+        marks += [tags[start]] * len(part)
+    return "".join(parts)[:WIDTH], marks[:WIDTH]
+
+
+def train_tagger(windows: list[tuple[str, list[int]]], steps: int = 300) -> CharTagger | None:
+    """A tagger of the labelled windows; the spans of two in three are rewritten in looser forms."""
     if not any(any(tags) for _, tags in windows):
         return None
-    phone, rows = KINDS.index("phone") + 1, []
-    for n, (text, tags) in enumerate(windows):
-        if n % 2 and phone in tags and text[at := tags.index(phone)] == "+":
-            cut = text.find(" ", at) + 1 or at + 1
-            text, tags = text[:at] + text[cut:], tags[:at] + tags[cut:]
-        rows.append((text, tags))
+    rows = [_loosened_window(text, tags, n // 3 % 3) if n % 3 and tags else (text, tags) for n, (text, tags) in enumerate(windows)]
     x, y = np.stack([char_classes(t.ljust(WIDTH)) for t, _ in rows]), np.zeros((len(rows), WIDTH), np.int64)
     for i, (_, tags) in enumerate(rows):
         y[i, : len(tags)] = tags
@@ -143,33 +168,39 @@ def train_tagger(windows: list[tuple[str, list[int]]], steps: int = 200) -> Char
 
 
 def _plausible(kind: str, text: str) -> bool:
-    number = digits(text)
+    number, close = digits(text), "".join(text.split())
     if kind == "email":
-        return "@" in text[1:-1]
+        return bool(_EMAIL.fullmatch(close))
     if kind == "ip":
-        return text.count(".") == 3 and all(p.isdigit() and int(p) <= 255 for p in text.split("."))
+        return bool(_IP.fullmatch(close)) and all(len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in close.split("."))
     return 12 <= len(number) <= 19 and passes_luhn(number) if kind == "card" else 9 <= len(number) <= 15
 
 
+def _uncovered(start: int, end: int, covered: bytearray) -> Iterator[tuple[int, int]]:
+    """The stretches of a span whose characters are not marked in ``covered``."""
+    while 0 <= (start := covered.find(0, start, end)):
+        stop = covered.find(1, start, end)
+        yield start, stop if stop >= 0 else end
+        start = stop if stop >= 0 else end
+
+
 def tagged_spans(texts: list[str], known: list[list[tuple[str, int, int]]], tagger: CharTagger) -> list[list[tuple[str, int, int]]]:
     """Spans that the tagger finds beside the known ones, trimmed to whole words and checked by kind."""
     where = [(i, start, end) for i, text in enumerate(texts) if _HINT.search(text) for start, end in passages(text)]
     found: list[list[tuple[str, int, int]]] = [[] for _ in texts]
+    covered = [bytearray(len(text)) for text in texts]
+    for marks, spans in zip(covered, known, strict=True):
+        for _, start, end in spans:
+            marks[start:end] = b"\1" * (end - start)
     for (i, low, high), tags in zip(where, tagger.tag([texts[i][a:b] for i, a, b in where], WIDTH), strict=True):
         edges = np.flatnonzero(np.r_[True, np.diff(tags) != 0, True])
         for a, b in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
-            part = texts[i][low + a : low + b]
-            start = low + a + len(part) - len(part.lstrip())
-            end = start + len(part.strip())
-            alone = not texts[i][max(0, start - 1) : start].isalnum() and not texts[i][end : end + 1].isalnum()
-            if tags[a] and alone and _plausible(KINDS[tags[a] - 1], part.strip()):
-                found[i].append(("tagged", start, end))
-    for i, spans in enumerate(found):
-        if spans and known[i]:
-            covered = bytearray(len(texts[i]))
-            for _, s, e in known[i]:
-                covered[s:e] = b"\1" * (e - s)
-            found[i] = [s for s in spans if 1 not in covered[s[1] : s[2]]]
+            for start, end in _uncovered(low + a, low + b, covered[i]) if tags[a] else ():
+                part = texts[i][start:end]
+                start, end = start + len(part) - len(part.lstrip()), end - len(part) + len(part.rstrip())
+                alone = not texts[i][max(0, start - 1) : start].isalnum() and not texts[i][end : end + 1].isalnum()
+                if start < end and alone and _plausible(KINDS[tags[a] - 1], part.strip()):
+                    found[i].append(("tagged", start, end))
     return found
 
 

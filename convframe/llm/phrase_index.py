@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from convframe.llm.textops import documents, map_batches
+from convframe.llm.textops import documents, keeping_columns, map_batches
 from convframe.sources.tables import table_path
 
 #: Letters A-Z become lower case; every other ASCII character that is no digit or letter separates words.
@@ -37,6 +37,7 @@ _FOLD = bytes(
 #: Candidate positions held at once while lists are intersected.
 _CHUNK = 1 << 20
 
+ADDED = ("n_words", "matches")
 MATCH = T.StructType([
     T.StructField("item_id", T.StringType()),
     T.StructField("start", T.LongType()),
@@ -168,7 +169,7 @@ def find_phrases(docs: DataFrame, items: DataFrame, *, text_col: str = "text", i
     items, or no documents, give empty ``matches`` or no rows.
     """
     spark = docs.sparkSession
-    kept = [c for c in docs.columns if c not in ("n_words", "matches")]
+    kept = [c for c in docs.columns if c not in ADDED]
     out = docs.select(*kept, F.lit(0).cast("long").alias("n_words"),
                       F.array().cast(T.ArrayType(MATCH)).alias("matches"))
     blocks = item_blocks(items, item_id_col, item_text_col, width, block_words)
@@ -197,8 +198,7 @@ def _search_block(docs: DataFrame, phrases: Broadcast, text_col: str, slop: int,
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows that hold a window of any item; all columns stay."""
-    found = find_phrases(docs, items, **options)
-    return found.where(F.size("matches") == 0).select(*docs.columns)
+    return keeping_columns(docs, lambda own: find_phrases(own, items, **options).where(F.size("matches") == 0), ADDED)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from convframe.llm.phrase_index import split_words
-from convframe.llm.textops import documents, map_batches, saved
+from convframe.llm.textops import documents, keeping_columns, map_batches, saved
 from convframe.sources.tables import table_path
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -274,6 +274,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, keep_text: bool = True, **
         "kept", ~F.col("base_failed") & (F.col("rule") == 0)).drop(*names, "n_upper", "n_markers")
 
 
+def keep_good(docs: DataFrame, labels: DataFrame, **options) -> DataFrame:
+    """The rows of ``docs`` that ``judge_quality`` keeps; all columns stay."""
+    added = (*COUNTS, "n_upper", "n_markers", "base_failed", "rule", "kept")
+    return keeping_columns(docs, lambda own: judge_quality(own, labels, **options).where("kept"), added)
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of every document and whether the learned rules keep it."""
     labels = spark.read.parquet(table_path(data_dir, "labels"))

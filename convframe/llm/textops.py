@@ -76,6 +76,16 @@ def arrow_schema(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def keeping_columns(docs: DataFrame, step: Callable[[DataFrame], DataFrame], added: Iterable[str]) -> DataFrame:
+    """The rows that ``step`` leaves of ``docs``, with the columns of ``docs`` alone.
+
+    Columns that are named like one that ``step`` adds or replaces get another name meanwhile.
+    """
+    own = {name: f"_own_{i}" for i, name in enumerate(docs.columns) if name in set(added)}
+    left = step(docs.withColumnsRenamed(own))
+    return left.select(*[left[own.get(name, name)].alias(name) for name in docs.columns])
+
+
 class WordHashes(dict):
     """64-bit hashes of words, the same in every process, kept for words seen before."""
 

@@ -12,6 +12,7 @@ line of canonical JSON: keys sorted, no blanks, non-ASCII text as it is.
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Mapping
 
 import pyarrow as pa
@@ -24,20 +25,54 @@ from convframe.llm.textops import map_batches, saved
 _TYPES = {"string": str, "boolean": bool, "object": dict, "array": list, "null": type(None)}
 
 
+#: Arguments may nest this deep.
+MAX_DEPTH = 100
+_SURROGATE = re.compile("[\ud800-\udfff]")
+
+
+def encodable(text: str) -> str:
+    """``text`` with lone surrogates, which no encoding can hold, as the escapes that JSON has for them."""
+    return _SURROGATE.sub(lambda m: f"\\u{ord(m[0]):04x}", text)
+
+
 def canonical_json(value: object) -> str:
-    return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    """Strict JSON; numbers that JSON can't hold raise ``ValueError``."""
+    return encodable(json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False, allow_nan=False))
+
+
+def _too_deep(value: object) -> bool:
+    level = [value]
+    for _ in range(MAX_DEPTH):
+        level = [v for x in level if isinstance(x, (dict, list)) for v in (x.values() if isinstance(x, dict) else x)]
+        if not level:
+            return False
+    return True
+
+
+def parse_arguments(text: str | None) -> tuple[object, str]:
+    """The value of a JSON text and its canonical form; ``ValueError`` if it has none or nests too deeply."""
+    try:
+        value = json.loads(text or "{}")
+    except RecursionError as error:
+        raise ValueError("nested too deeply") from error
+    if _too_deep(value):
+        raise ValueError("nested too deeply")
+    return value, canonical_json(value)
+
+
+def _is_of_type(value: object, kind: str) -> bool:
+    if kind in ("number", "integer"):
+        number = isinstance(value, (int, float)) and not isinstance(value, bool)
+        return number and (kind == "number" or isinstance(value, int) or value.is_integer())
+    return isinstance(value, _TYPES[kind])
 
 
 def schema_errors(value: object, schema: Mapping, path: str = "$") -> list[str]:
     """How ``value`` breaks a JSON schema of type, enum, properties, required, additionalProperties and items."""
-    kind = schema.get("type")
-    number = isinstance(value, (int, float)) and not isinstance(value, bool)
-    if kind in ("number", "integer"):
-        fits = number and (kind == "number" or float(value).is_integer())
-    else:
-        fits = kind is None or isinstance(value, _TYPES[kind])
-    if not fits:
-        return [f"{path}: not of type {kind}"]
+    kinds = schema.get("type", [])
+    kinds = [kinds] if isinstance(kinds, str) else list(kinds)
+    if kinds and not any(_is_of_type(value, kind) for kind in kinds):
+        return [f"{path}: not of type {' or '.join(kinds)}"]
     errors = []
     if "enum" in schema and value not in schema["enum"]:
         errors.append(f"{path}: not an allowed value")
@@ -85,15 +120,16 @@ def _checked(calls: DataFrame, tools: Mapping[str, Mapping]) -> DataFrame:
         arguments, needs, errors = [], [], []
         for name, text in zip(columns["name"].to_pylist(), columns["arguments"].to_pylist(), strict=True):
             try:
-                value = json.loads(text or "{}")
+                value, plain = parse_arguments(text)
             except ValueError:
                 arguments.append(text)
                 needs.append([])
                 errors.append(["$: not JSON"])
                 continue
-            arguments.append(canonical_json(value))
-            needs.append(references(value))
-            errors.append(schema_errors(*_without_references(value, tools[name])) if name in tools else ["unknown tool"])
+            arguments.append(plain)
+            needs.append([encodable(r) for r in references(value)])
+            found = schema_errors(*_without_references(value, tools[name])) if name in tools else ["unknown tool"]
+            errors.append([encodable(e) for e in found])
         return columns | {"arguments": arguments, "needs": needs, "errors": errors}
 
     return map_batches(calls, check, fields)
@@ -145,9 +181,10 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
     ``no_result``, ``no_call``), errors, and record, the canonical JSON of all
     of these that are not null. Rows that repeat are one; a second, different
     result of a call gives a second row. Null identifiers link to nothing.
-    Arguments that are no JSON are kept as text with an error. References in a
-    circle keep the order of turns and add an error, as do references to calls
-    that do not exist. Other columns are not carried.
+    Arguments that are no JSON, hold numbers that JSON can't or nest over 100
+    deep are kept as text with an error. Calls in a circle of references, or that
+    need one in it, keep the order of turns and get an error, as do references to
+    calls that do not exist. Other columns are not carried.
     """
     asked = calls.select("conv_id", F.col("turn").cast("long").alias("turn"), "call_id", "name", "arguments").distinct()
     asked = saved(_checked(asked, tools), "calls")
@@ -158,7 +195,7 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, tools: Mapping[str, Ma
     placed = asked.join(places, ["conv_id", "call_id"], "left").join(broken, ["conv_id", "call_id"], "left")
     placed = placed.select(
         "conv_id", "call_id", "name", F.col("turn").alias("call_turn"), "arguments",
-        F.concat("errors", F.array_compact(F.array("broken", F.when(F.col("cyclic"), "refers to itself in a circle")))).alias("errors"),
+        F.concat("errors", F.array_compact(F.array("broken", F.when(F.col("cyclic"), "waits for calls that refer to each other in a circle")))).alias("errors"),
         F.coalesce("position.turn", "turn").alias("sort_turn"), F.coalesce("position.step", F.lit(0)).alias("sort_step"))
     given = results.select("conv_id", "call_id", F.col("turn").cast("long").alias("result_turn"), "content").distinct()
     both = placed.withColumn("_call", F.lit(True)).join(given.withColumn("_result", F.lit(True)), ["conv_id", "call_id"], "full")

@@ -219,5 +219,5 @@ def test_tool_calls(spark):
     assert place["c7"] < place["c5"] < place["c1"] and place["c3"] == (3, 0)
     assert rows["c7"].errors == ["$.a: not of type integer", "$.z: unknown"] and rows["c9"].errors == ["$: not JSON"]
     assert rows["c11"].errors == ["refers to an unknown call"]
-    assert all("refers to itself in a circle" in rows[c].errors for c in ("c13", "c15")) and not rows["c1"].errors
+    assert all("waits for calls that refer to each other in a circle" in rows[c].errors for c in ("c13", "c15")) and not rows["c1"].errors
     assert tool_calls.link_tool_calls(df.limit(0), results.limit(0), tools).count() == 0
