@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from convframe.llm.jaccard_join import drop_near_duplicates
 from convframe.llm.packing import pack_documents
 from convframe.llm.phrase_index import remove_contaminated
-from convframe.llm.quality_rules import judge_quality
+from convframe.llm.quality_rules import keep_good
 from convframe.llm.secret_scan import redact_secrets
 from convframe.llm.textops import documents, saved
 from convframe.sources.tables import table_path
@@ -25,7 +25,7 @@ from convframe.sources.tables import table_path
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the rules learned from the labels keep."""
     labels = spark.read.parquet(table_path(sf_dir, "labels"))
-    return judge_quality(docs, labels).where("kept").select(*docs.columns)
+    return keep_good(docs, labels)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
