@@ -17,6 +17,7 @@ with the input, and no group can be hot.
 
 from __future__ import annotations
 
+import json
 import os
 import zlib
 from collections.abc import Sequence
@@ -53,22 +54,42 @@ class WordEncoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.breaks = self.tokenizer.encode(self.BREAK, add_special_tokens=False).ids
+        self.breaks = self._ids(self.BREAK)
+        self.closing = None
+        if suffix := json.loads(tokenizer_json)["model"].get("end_of_word_suffix"):
+            self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+            self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+
+    def _ids(self, text: str) -> list[int]:
+        # The fast form leaves out the places of tokens in the text.
+        return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _plain(self, words: list[str]) -> None:
-        """Encode words as they are, thousands at a time where the separator can be told apart."""
-        together = [w for w in words if len(self.breaks) == 1 and self.BREAK not in w]
+        """Encode words as they are, thousands at a time where their ends can be told apart."""
+        letters = [w for w in words if w.isascii() and w.isalpha()] if self.closing is not None else []
+        others = set(words).difference(letters)
+        together = [w for w in others if len(self.breaks) == 1 and self.BREAK not in w]
+        for low in range(0, len(letters), 5000):
+            part = letters[low : low + 5000]
+            ids = np.array(self._ids(" ".join(part)), "<u4")
+            # Each word is one run of letters, and only its last token is of the kind that ends a run.
+            self._keep(part, ids, np.flatnonzero(self.closing[ids]) + 1, 0)
         for low in range(0, len(together), 5000):
             part = together[low : low + 5000]
-            text = f" {self.BREAK} ".join([*part, ""])
-            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-            ends = np.flatnonzero(ids == self.breaks[0])
-            for word, start, end in zip(part, np.r_[0, ends[:-1] + 1].tolist(), ends.tolist(), strict=True):
-                self[word] = ids[start:end].tobytes()
-        for word in set(words).difference(together):
-            self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self._ids(f" {self.BREAK} ".join([*part, ""])), "<u4")
+            self._keep(part, ids, np.flatnonzero(ids == self.breaks[0]), 1)
+        for word in others.difference(together):
+            self[word] = np.array(self._ids(word), "<u4").tobytes()
+
+    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+        packed, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self[word] = packed[start:end]
+            start = end + 4 * gap
 
     def _parts(self, word: str) -> tuple[str, str]:
+        if word.isalpha() and word.isascii():
+            return word.lower(), ""
         core = word.rstrip(self.MARKS)
         # Lowered first, as a capital may end in a mark of its own.
         if not core[-1:].lower().isalpha():
@@ -80,16 +101,24 @@ class WordEncoder(dict):
         if len(self) > self.LIMIT:
             self.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set().union(*split).difference(self)
+        found = [list(map(self.get, words)) for words in split]
+        gaps, new = [], set()
+        for words, ids in zip(split, found, strict=True):
+            at = -1
+            for _ in range(ids.count(None)):
+                at = ids.index(None, at + 1)
+                new.add(words[at])
+                gaps.append((ids, at, words[at]))
         parts = {w: self._parts(w) for w in new}
         self._plain(sorted({p for pair in parts.values() for p in pair}.difference(self)))
         for word, (core, marks) in parts.items():
             self[word] = self[core] + self[marks]
-        out = [b"".join(map(self.__getitem__, words)) for words in split]
+        for ids, at, word in gaps:
+            ids[at] = self[word]
         for word in [w for w in new if len(w) > self.LONG]:
             self.pop(word, None)
             self.pop(parts[word][0], None)
-        return out
+        return list(map(b"".join, found))
 
 
 @lru_cache(maxsize=1)
