@@ -177,7 +177,8 @@ def marker_words(sample: DataFrame, least: float = 15.0, share: float = 0.9, sup
         columns = list(zip(*found, strict=True)) or [(), (), ()]
         return {f.name: list(c) for f, c in zip(fields, columns, strict=True)}
 
-    seen = map_batches(sample, pairs, fields).distinct().groupBy("word").agg(
+    # Word pairs take many times the bytes of their text, so few texts are taken apart at once.
+    seen = map_batches(sample, pairs, fields, slice_bytes=1 << 20).distinct().groupBy("word").agg(
         F.count("*").alias("n"), F.sum(F.col("bad").cast("long")).alias("k"))
     seen = saved(seen.withColumn("word", F.decode("word", "UTF-8")), "markers")
     n, k = seen.agg(F.sum("n"), F.sum("k")).first()
