@@ -89,7 +89,8 @@ def token_blocks(docs: DataFrame, id_col: str, text_col: str, held_col: str) ->
                 tokens, first, size = [], row, 0
         return out
 
-    blocks = map_batches(docs.select(id_col, held_col, text_col), cut, schema.fields)
+    # Blocks should get their full size, as smaller ones repeat more word pairs.
+    blocks = map_batches(docs.select(id_col, held_col, text_col), cut, schema.fields, slice_bytes=16 << 20)
     return saved(blocks.withColumn("block", F.monotonically_increasing_id()), "token-blocks")
 
 
