@@ -5,23 +5,25 @@ each a list of distinct word hashes and the tokens' places in it. Counts are
 gathered over all training texts: every block sends its counts to parts of the
 hash space, one task adds up each part, and the blocks get back the exact
 counts of just the words they hold. Word-pair counts end in a Bloom filter that
-is cut into slices by the same parts: a pair whose count reaches the n-th power
-of two is entered under the levels 0 to n, and a reader probes level after level
-until one is missing. Each slice answers the pairs of its part for all blocks in
-the task that built it. A slice has a bounded size, the number of slices grows
-with the texts, and every pair is entered, so a text's score does not get coarser
-with more data. A pair's probability joins its count with the word's own
-probability:
+is built in the same parts: a pair whose count reaches the n-th power of two is
+entered under the levels 0 to n, and a reader probes level after level until one
+is missing. The filter is broadcast in slices of bounded size, one after another;
+for each slice, all blocks add up the scores of the pairs that belong to it. The
+number of slices grows with the texts, and every pair is entered, so a text's
+score does not get coarser with more data. A pair's probability joins its count
+with the word's own probability:
 
     P(w | h) = (count(h, w) + strength * P(w)) / (count(h) + strength)
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -36,6 +38,10 @@ BITS_PER_LEVEL = 24
 PROBES = 6
 #: Bytes by which pairs are told apart within a part of the hash space.
 PAIR_BYTES = 5
+#: Bytes in which the training count of a word is kept.
+COUNT_BYTES = 6
+#: Bytes of the pair filter that are broadcast at a time.
+SLICE_BYTES = 64 << 20
 #: The token that ends every text; it holds blanks, so no word equals it.
 _END = b"end of text"
 _TOP = 40
@@ -155,15 +161,19 @@ def count_words(blocks: DataFrame, n_parts: int) -> DataFrame:
 class PairFilter:
     """Bloom filter of (pair, level) for the pairs of one part of the hash space."""
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray) -> None:
+    def __init__(self, size: int, bits: bytes) -> None:
+        self.size, self.bytes = np.uint64(size), np.frombuffer(bits, np.uint8)
+
+    @classmethod
+    def build(cls, keys: np.ndarray, counts: np.ndarray) -> PairFilter:
         keys, level = keys[counts > 0], np.log2(counts[counts > 0]).astype(np.int64)
-        self.size = np.uint64(8 * max(1, int((level + 1).sum()) * BITS_PER_LEVEL // 8))
-        own = np.zeros(int(self.size), bool)
+        size = np.uint64(8 * max(1, int((level + 1).sum()) * BITS_PER_LEVEL // 8))
+        own = np.zeros(int(size), bool)
         for q in range(int(level.max(initial=-1)) + 1):
             entered = keys[level >= q]
             for probe in range(PROBES):
-                own[probe_bits(entered, q, probe, self.size).astype(np.int64)] = True
-        self.bytes = np.packbits(own, bitorder="little")
+                own[probe_bits(entered, q, probe, size).astype(np.int64)] = True
+        return cls(int(size), np.packbits(own, bitorder="little").tobytes())
 
     def levels(self, keys: np.ndarray) -> np.ndarray:
         """The number of levels under which each pair was entered; 0 for unseen pairs."""
@@ -182,34 +192,61 @@ def probe_bits(keys: np.ndarray, level: int, probe: int, bits: np.uint64) -> np.
     return mix(keys + np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 % 2**64)) % bits
 
 
-def _pair_levels(blocks: DataFrame, n_parts: int) -> DataFrame:
-    """(block, part, found): the filter's levels of each block's distinct pairs, in hash order."""
-    fields = [T.StructField("block", T.LongType()), *_COUNTS]
+def pair_filters(blocks: DataFrame, n_parts: int) -> DataFrame:
+    """(part, size, bits): the filter of each part of the hash space, from the pairs of all training texts."""
 
-    def ask(batch: pa.RecordBatch) -> dict:
+    def count(batch: pa.RecordBatch) -> dict:
         rows = []
         for block in batch.to_pylist():
             keys, places, before, text = _unpack(block)
             train = ~np.array(block["held"], bool)[text]
-            pairs, which = np.unique(_pair_keys(keys[before], keys[places]), return_inverse=True)
-            n = np.bincount(which, train, len(pairs)).astype(np.int64)
+            pairs, n = np.unique(_pair_keys(keys[before[train]], keys[places[train]]), return_counts=True)
             edges = np.searchsorted(_parts(pairs, n_parts), np.arange(n_parts + 1)).tolist()
-            rows += [(block["block"], p, _planes(pairs[a:b], PAIR_BYTES), _planes(n[a:b]))
+            rows += [(p, _planes(pairs[a:b], PAIR_BYTES), _planes(n[a:b]))
                      for p, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if b > a]
-        return {f.name: list(c) for f, c in zip(fields, zip(*rows, strict=True), strict=True)}
+        columns = list(zip(*rows, strict=True)) or [(), (), ()]
+        return {f.name: list(c) for f, c in zip(_COUNTS, columns, strict=True)}
 
-    schema = T.StructType([*fields[:2], T.StructField("found", T.BinaryType())])
+    schema = T.StructType([_COUNTS[0], T.StructField("size", T.LongType()), T.StructField("bits", T.BinaryType())])
     arrow = arrow_schema(schema)
 
-    def answer(asked: pa.Table) -> pa.Table:
-        lists = [_from_planes(packed, PAIR_BYTES).view(np.uint64) for packed in asked.column("keys").to_pylist()]
-        counts = [_from_planes(packed) for packed in asked.column("counts").to_pylist()]
-        own = PairFilter(*_summed(np.concatenate(lists), np.concatenate(counts)))
-        found = [own.levels(keys).tobytes() for keys in lists]
-        return pa.table([asked.column("block"), asked.column("part"), found], schema=arrow)
+    def build(counts: pa.Table) -> pa.Table:
+        keys = [_from_planes(packed, PAIR_BYTES).view(np.uint64) for packed in counts.column("keys").to_pylist()]
+        n = [_from_planes(packed) for packed in counts.column("counts").to_pylist()]
+        own = PairFilter.build(*_summed(np.concatenate(keys), np.concatenate(n)))
+        return pa.table([counts.column("part")[:1], [int(own.size)], [own.bytes.tobytes()]], schema=arrow)
+
+    counts = map_batches(blocks.select("held", "sizes", "keys", "places"), count, _COUNTS)
+    return saved(counts.groupBy("part").applyInArrow(build, schema), "pair-filters")
+
+
+def _probe_slice(counted: DataFrame, filters: Broadcast, parts: range, n_parts: int, n_words: int,
+                 strength: float) -> DataFrame:
+    """(block, sums): what the word pairs in ``parts`` of the hash space add to the score of each text of a block."""
+
+    def probe(batch: pa.RecordBatch) -> dict:
+        out: dict[str, list] = {"block": [], "sums": []}
+        for block in batch.to_pylist():
+            keys, places, before, text = _unpack(block)
+            n = _from_planes(block["n"], COUNT_BYTES)
+            pairs = _pair_keys(keys[before], keys[places])
+            part = _parts(pairs, n_parts)
+            own = np.flatnonzero((part >= parts.start) & (part < parts.stop))
+            pairs, at, inverse = np.unique(pairs[own], return_index=True, return_inverse=True)
+            edges = np.searchsorted(_parts(pairs, n_parts), np.arange(parts.start, parts.stop + 1)).tolist()
+            levels = np.zeros(len(pairs), np.int64)
+            for p, a, b in zip(parts, edges[:-1], edges[1:], strict=True):
+                if p in filters.value and b > a:
+                    levels[a:b] = PairFilter(*filters.value[p]).levels(pairs[a:b] & np.uint64(2 ** (8 * PAIR_BYTES) - 1))
+            first, second = n[before[own[at]]], n[places[own[at]]]
+            both = np.minimum((1 << levels) >> 1, np.minimum(first, second))
+            joint = np.log10((both + strength * (second + 1) / n_words) / (first + strength))
+            out["block"].append(block["block"])
+            out["sums"].append(np.bincount(text[own], joint[inverse], len(block["sizes"])).tobytes())
+        return out
 
-    asked = map_batches(blocks.select("block", "held", "sizes", "keys", "places"), ask, fields)
-    return asked.groupBy("part").applyInArrow(answer, schema)
+    fields = [T.StructField("block", T.LongType()), T.StructField("sums", T.BinaryType())]
+    return saved(map_batches(counted.select("block", "sizes", "keys", "places", "n"), probe, fields), "pair-scores")
 
 
 def _word_counts(blocks: DataFrame, words: DataFrame, n_parts: int) -> DataFrame:
@@ -240,22 +277,59 @@ def _word_counts(blocks: DataFrame, words: DataFrame, n_parts: int) -> DataFrame
     return asked.groupBy("part").cogroup(words.select("part", "keys", "counts").groupBy("part")).applyInArrow(answer, schema)
 
 
+def _counted_blocks(blocks: DataFrame, words: DataFrame, n_parts: int, n_words: int) -> DataFrame:
+    """The blocks with ``n``, the training count of each distinct word, and per text its known tokens and base score."""
+    added = [T.StructField("n", T.BinaryType()), T.StructField("known", T.ArrayType(T.LongType())),
+             T.StructField("base", T.ArrayType(T.DoubleType()))]
+    schema = T.StructType([*blocks.schema.fields, *added])
+    arrow = arrow_schema(schema)
+
+    def count(block: pa.Table, answers: pa.Table) -> pa.Table:
+        row = block.to_pylist()[0]
+        _, places, _, text = _unpack(row)
+        found = sorted(zip(answers.column("part").to_pylist(), answers.column("found").to_pylist(), strict=True))
+        n = np.frombuffer(b"".join(own for _, own in found), np.int64)
+        size = len(row["sizes"])
+        row |= {"n": _planes(n, COUNT_BYTES), "known": np.bincount(text, n[places] > 0, size).astype(np.int64),
+                "base": np.bincount(text, np.log10((n + 1) / n_words)[places], size)}
+        return pa.table([[row[name]] for name in schema.names], schema=arrow)
+
+    answers = _word_counts(blocks, words, n_parts)
+    return saved(blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(count, schema), "counted-blocks")
+
+
 def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col: str = "doc_id",
-                text_col: str = "text") -> DataFrame:
+                text_col: str = "text", slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Score every row of ``docs``; those where the boolean column ``held_out`` is false or null also train.
 
     Per row: id, held_out, n_tokens, n_known (tokens seen in training),
     train_tokens, base_score (word counts with one added) and score (the
     word-pair model), both log10. Null and empty texts are one end token.
     Repeated rows are scored and counted each. Without training texts every
-    token is unseen. No rows give no rows.
+    token is unseen. No rows give no rows. At most about ``slice_bytes`` of
+    the pair filter are broadcast at a time; scores do not depend on it.
     """
+    spark = docs.sparkSession
     held = docs.select(id_col, text_col, F.coalesce(F.col(held_out), F.lit(False)).alias("_held"))
     blocks = token_blocks(held, id_col, text_col, "_held")
     n_tokens = blocks.select(F.sum(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, b: a + b))).first()[0] or 0
     n_parts = max(1, ceil(n_tokens / PART_TOKENS))
     words = count_words(blocks, n_parts)
     total, distinct = (x or 0 for x in words.agg(F.sum("total"), F.sum("n_keys")).first())
+    n_words = total + distinct + 1
+    counted = _counted_blocks(blocks, words, n_parts, n_words)
+    filters = pair_filters(blocks, n_parts)
+
+    filter_bytes = filters.agg(F.sum(F.length("bits"))).first()[0] or 0
+    n_slices = min(n_parts, max(1, ceil(filter_bytes / slice_bytes)))
+    sums = []
+    for i in range(n_slices):
+        parts = range(i * n_parts // n_slices, (i + 1) * n_parts // n_slices)
+        own = filters.where(F.col("part").between(parts.start, parts.stop - 1))
+        shared = spark.sparkContext.broadcast({part: (size, bytes(bits)) for part, size, bits in own.collect()})
+        sums.append(_probe_slice(counted, shared, parts, n_parts, n_words, strength))
+        shared.unpersist()
+
     schema = T.StructType([
         T.StructField(id_col, docs.schema[id_col].dataType), T.StructField("held_out", T.BooleanType()),
         T.StructField("n_tokens", T.LongType()), T.StructField("n_known", T.LongType()),
@@ -264,26 +338,14 @@ def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col
     ])
     arrow = arrow_schema(schema)
 
-    def score(block: pa.Table, counts: pa.Table) -> pa.Table:
-        row = block.to_pylist()[0]
-        keys, places, before, text = _unpack(row)
-        answers = sorted(zip(*(counts.column(c).to_pylist() for c in ("pairs", "part", "found")), strict=True))
-        n = np.frombuffer(b"".join(a for pairs, _, a in answers if not pairs), np.int64)
-        levels = np.frombuffer(b"".join(a for pairs, _, a in answers if pairs), np.int8).astype(np.int64)
-        single = (n + 1) / (total + distinct + 1)
-        _, at, inverse = np.unique(_pair_keys(keys[before], keys[places]), return_index=True, return_inverse=True)
-        first, second = before[at], places[at]
-        both = np.minimum((1 << levels) >> 1, np.minimum(n[first], n[second]))
-        joint = np.log10((both + strength * single[second]) / (n[first] + strength))
-        size = len(row["ids"])
-        return pa.table([
-            row["ids"], row["held"], row["sizes"], np.bincount(text, n[places] > 0, size).astype(np.int64), [total] * size,
-            np.bincount(text, np.log10(single)[places], size), np.bincount(text, joint[inverse], size),
-        ], schema=arrow)
-
-    answers = _word_counts(blocks, words, n_parts).withColumn("pairs", F.lit(False)).unionByName(
-        _pair_levels(blocks, n_parts).withColumn("pairs", F.lit(True)))
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, schema)
+    def score(block: pa.Table, parts: pa.Table) -> pa.Table:
+        ids, held, sizes, known, base = (block.column(c).combine_chunks().flatten() for c in per_text)
+        joint = sum(np.frombuffer(own, np.float64) for own in sorted(parts.column("sums").to_pylist()))
+        return pa.table([ids, held, sizes, known, [total] * len(ids), base, joint], schema=arrow)
+
+    per_text = ["ids", "held", "sizes", "known", "base"]
+    return counted.select("block", *per_text).groupBy("block").cogroup(
+        reduce(DataFrame.unionByName, sums).groupBy("block")).applyInArrow(score, schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

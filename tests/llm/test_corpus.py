@@ -181,7 +181,7 @@ def test_filter_grows_with_the_pairs():
     for size in (10, 1_000_000):
         keys = rng.integers(0, 2**63, 2 * size, np.uint64)
         counts = np.r_[rng.integers(1, 5, size), np.zeros(size, np.int64)]
-        levels = language_model.PairFilter(keys, counts).levels(keys)
+        levels = language_model.PairFilter.build(keys, counts).levels(keys)
         exact = np.r_[np.log2(counts[:size]).astype(int) + 1, np.zeros(size, int)]
         assert (levels >= exact).all() and (levels != exact).mean() < 0.001
 
@@ -192,7 +192,7 @@ def test_scores_do_not_depend_on_slices(spark, monkeypatch):
                                  "doc_id int, text string, held boolean")
     whole = {r.doc_id: r for r in language_model.score_texts(docs, "held").collect()}
     monkeypatch.setattr(language_model, "PART_TOKENS", 3000)
-    for r in language_model.score_texts(docs, "held").collect():
+    for r in language_model.score_texts(docs, "held", slice_bytes=10_000).collect():
         assert r.base_score == pytest.approx(whole[r.doc_id].base_score)
         # A pair wrongly found in one of the two filters moves a score of about -630 by 1.
         assert r.score == pytest.approx(whole[r.doc_id].score, abs=3)
