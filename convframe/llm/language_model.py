@@ -38,6 +38,8 @@ BITS_PER_LEVEL = 24
 PROBES = 6
 #: Bytes by which pairs are told apart within a part of the hash space.
 PAIR_BYTES = 5
+#: Tokens whose pairs are looked up at once.
+PROBED_TOKENS = 1 << 17
 #: Bytes in which the training count of a word is kept.
 COUNT_BYTES = 6
 #: Bytes of the pair filter that are broadcast at a time.
@@ -159,13 +161,18 @@ def count_words(blocks: DataFrame, n_parts: int) -> DataFrame:
 
 
 class PairFilter:
-    """Bloom filter of (pair, level) for the pairs of one part of the hash space."""
-
-    def __init__(self, size: int, bits: bytes) -> None:
-        self.size, self.bytes = np.uint64(size), np.frombuffer(bits, np.uint8)
-
-    @classmethod
-    def build(cls, keys: np.ndarray, counts: np.ndarray) -> PairFilter:
+    """Bloom filters of (pair, level) for some parts of the hash space, end to end."""
+
+    def __init__(self, filters: list[bytes]) -> None:
+        # A part without pairs has one empty byte.
+        filters = [own or b"\0" for own in filters]
+        self.sizes = np.array([8 * len(own) for own in filters], np.uint64)
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.bytes = np.frombuffer(b"".join(filters), np.uint8)
+
+    @staticmethod
+    def bits(keys: np.ndarray, counts: np.ndarray) -> bytes:
+        """The filter of one part, from its pairs and their counts."""
         keys, level = keys[counts > 0], np.log2(counts[counts > 0]).astype(np.int64)
         size = np.uint64(8 * max(1, int((level + 1).sum()) * BITS_PER_LEVEL // 8))
         own = np.zeros(int(size), bool)
@@ -173,14 +180,15 @@ class PairFilter:
             entered = keys[level >= q]
             for probe in range(PROBES):
                 own[probe_bits(entered, q, probe, size).astype(np.int64)] = True
-        return cls(int(size), np.packbits(own, bitorder="little").tobytes())
+        return np.packbits(own, bitorder="little").tobytes()
 
-    def levels(self, keys: np.ndarray) -> np.ndarray:
-        """The number of levels under which each pair was entered; 0 for unseen pairs."""
-        found, alive, level = np.zeros(len(keys), np.int8), np.arange(len(keys)), 0
+    def levels(self, keys: np.ndarray, part: np.ndarray) -> np.ndarray:
+        """The number of levels under which each pair was entered in its part; 0 for unseen pairs."""
+        found, alive, level = np.zeros(len(keys), np.int64), np.arange(len(keys)), 0
         while len(alive) and level < _TOP:
             for probe in range(PROBES):
-                at = probe_bits(keys[alive], level, probe, self.size)
+                own = part[alive]
+                at = self.starts[own] + probe_bits(keys[alive], level, probe, self.sizes[own])
                 byte = self.bytes[(at >> np.uint64(3)).astype(np.int64)]
                 alive = alive[(byte >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1]
             level += 1
@@ -188,12 +196,12 @@ class PairFilter:
         return found
 
 
-def probe_bits(keys: np.ndarray, level: int, probe: int, bits: np.uint64) -> np.ndarray:
+def probe_bits(keys: np.ndarray, level: int, probe: int, bits: np.uint64 | np.ndarray) -> np.ndarray:
     return mix(keys + np.uint64((level * PROBES + probe + 1) * 0x9E3779B97F4A7C15 % 2**64)) % bits
 
 
 def pair_filters(blocks: DataFrame, n_parts: int) -> DataFrame:
-    """(part, size, bits): the filter of each part of the hash space, from the pairs of all training texts."""
+    """(part, bits): the filter of each part of the hash space, from the pairs of all training texts."""
 
     def count(batch: pa.RecordBatch) -> dict:
         rows = []
@@ -207,14 +215,14 @@ def pair_filters(blocks: DataFrame, n_parts: int) -> DataFrame:
         columns = list(zip(*rows, strict=True)) or [(), (), ()]
         return {f.name: list(c) for f, c in zip(_COUNTS, columns, strict=True)}
 
-    schema = T.StructType([_COUNTS[0], T.StructField("size", T.LongType()), T.StructField("bits", T.BinaryType())])
+    schema = T.StructType([_COUNTS[0], T.StructField("bits", T.BinaryType())])
     arrow = arrow_schema(schema)
 
     def build(counts: pa.Table) -> pa.Table:
         keys = [_from_planes(packed, PAIR_BYTES).view(np.uint64) for packed in counts.column("keys").to_pylist()]
         n = [_from_planes(packed) for packed in counts.column("counts").to_pylist()]
-        own = PairFilter.build(*_summed(np.concatenate(keys), np.concatenate(n)))
-        return pa.table([counts.column("part")[:1], [int(own.size)], [own.bytes.tobytes()]], schema=arrow)
+        bits = PairFilter.bits(*_summed(np.concatenate(keys), np.concatenate(n)))
+        return pa.table([counts.column("part")[:1], [bits]], schema=arrow)
 
     counts = map_batches(blocks.select("held", "sizes", "keys", "places"), count, _COUNTS)
     return saved(counts.groupBy("part").applyInArrow(build, schema), "pair-filters")
@@ -229,20 +237,19 @@ def _probe_slice(counted: DataFrame, filters: Broadcast, parts: range, n_parts:
         for block in batch.to_pylist():
             keys, places, before, text = _unpack(block)
             n = _from_planes(block["n"], COUNT_BYTES)
-            pairs = _pair_keys(keys[before], keys[places])
-            part = _parts(pairs, n_parts)
-            own = np.flatnonzero((part >= parts.start) & (part < parts.stop))
-            pairs, at, inverse = np.unique(pairs[own], return_index=True, return_inverse=True)
-            edges = np.searchsorted(_parts(pairs, n_parts), np.arange(parts.start, parts.stop + 1)).tolist()
-            levels = np.zeros(len(pairs), np.int64)
-            for p, a, b in zip(parts, edges[:-1], edges[1:], strict=True):
-                if p in filters.value and b > a:
-                    levels[a:b] = PairFilter(*filters.value[p]).levels(pairs[a:b] & np.uint64(2 ** (8 * PAIR_BYTES) - 1))
-            first, second = n[before[own[at]]], n[places[own[at]]]
-            both = np.minimum((1 << levels) >> 1, np.minimum(first, second))
-            joint = np.log10((both + strength * (second + 1) / n_words) / (first + strength))
+            sums = np.zeros(len(block["sizes"]))
+            for start in range(0, len(places), PROBED_TOKENS):
+                first, second = before[start : start + PROBED_TOKENS], places[start : start + PROBED_TOKENS]
+                pairs = _pair_keys(keys[first], keys[second])
+                part = _parts(pairs, n_parts) - parts.start
+                own = np.flatnonzero((part >= 0) & (part < len(parts)))
+                levels = filters.value.levels(pairs[own] & np.uint64(2 ** (8 * PAIR_BYTES) - 1), part[own])
+                n_first, n_second = n[first[own]], n[second[own]]
+                both = np.minimum((1 << levels) >> 1, np.minimum(n_first, n_second))
+                joint = np.log10((both + strength * (n_second + 1) / n_words) / (n_first + strength))
+                sums += np.bincount(text[start + own], joint, len(sums))
             out["block"].append(block["block"])
-            out["sums"].append(np.bincount(text[own], joint[inverse], len(block["sizes"])).tobytes())
+            out["sums"].append(sums.tobytes())
         return out
 
     fields = [T.StructField("block", T.LongType()), T.StructField("sums", T.BinaryType())]
@@ -326,7 +333,8 @@ def score_texts(docs: DataFrame, held_out: str, strength: float = 2000.0, id_col
     for i in range(n_slices):
         parts = range(i * n_parts // n_slices, (i + 1) * n_parts // n_slices)
         own = filters.where(F.col("part").between(parts.start, parts.stop - 1))
-        shared = spark.sparkContext.broadcast({part: (size, bytes(bits)) for part, size, bits in own.collect()})
+        bits = {part: bytes(packed) for part, packed in own.collect()}
+        shared = spark.sparkContext.broadcast(PairFilter([bits.pop(part, b"") for part in parts]))
         sums.append(_probe_slice(counted, shared, parts, n_parts, n_words, strength))
         shared.unpersist()
 

@@ -181,7 +181,7 @@ def test_filter_grows_with_the_pairs():
     for size in (10, 1_000_000):
         keys = rng.integers(0, 2**63, 2 * size, np.uint64)
         counts = np.r_[rng.integers(1, 5, size), np.zeros(size, np.int64)]
-        levels = language_model.PairFilter.build(keys, counts).levels(keys)
+        levels = language_model.PairFilter([b"", language_model.PairFilter.bits(keys, counts)]).levels(keys, np.ones(len(keys), int))
         exact = np.r_[np.log2(counts[:size]).astype(int) + 1, np.zeros(size, int)]
         assert (levels >= exact).all() and (levels != exact).mean() < 0.001
 
