@@ -43,7 +43,7 @@ PROBED_TOKENS = 1 << 17
 #: Bytes in which the training count of a word is kept.
 COUNT_BYTES = 6
 #: Bytes of the pair filter that are broadcast at a time.
-SLICE_BYTES = 64 << 20
+SLICE_BYTES = 16 << 20
 #: The token that ends every text; it holds blanks, so no word equals it.
 _END = b"end of text"
 _TOP = 40
@@ -243,7 +243,10 @@ def _probe_slice(counted: DataFrame, filters: Broadcast, parts: range, n_parts:
                 pairs = _pair_keys(keys[first], keys[second])
                 part = _parts(pairs, n_parts) - parts.start
                 own = np.flatnonzero((part >= 0) & (part < len(parts)))
-                levels = filters.value.levels(pairs[own] & np.uint64(2 ** (8 * PAIR_BYTES) - 1), part[own])
+                # Common pairs have many levels, so each is probed once.
+                pairs, inverse = np.unique(pairs[own], return_inverse=True)
+                part = _parts(pairs, n_parts) - parts.start
+                levels = filters.value.levels(pairs & np.uint64(2 ** (8 * PAIR_BYTES) - 1), part)[inverse]
                 n_first, n_second = n[first[own]], n[second[own]]
                 both = np.minimum((1 << levels) >> 1, np.minimum(n_first, n_second))
                 joint = np.log10((both + strength * (n_second + 1) / n_words) / (n_first + strength))
