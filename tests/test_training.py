@@ -108,6 +108,24 @@ def test_sync_is_independent_of_worker_count(spark, sf0001, tmp_path):
         np.testing.assert_allclose(one.params[k], avg.params[k], rtol=1e-3, atol=1e-5)
 
 
+@pytest.mark.parametrize("direct", [8, 0])
+def test_blocks_and_gradient_tree_do_not_change_a_step(spark, sf0001, tmp_path, monkeypatch, direct):
+    """Small blocks of batches, and gradients added in a tree of tasks, train as one Adam loop over the batches does."""
+    monkeypatch.setattr(Trainer, "BATCHES_PER_BLOCK", 3)
+    monkeypatch.setattr(Trainer, "DIRECT_WORKERS", direct)
+    got = _fit(spark, sf0001, tmp_path, f"blocks{direct}", epochs=1, num_workers=2, mode="sync")
+    _, labels, pixels = B.current_valid(sf0001, "train")
+    params = TrainConfig().start_weights()
+    adam, loss = N.AdamState.zeros(params), 0.0
+    for i in range(0, len(labels), 32):
+        own, _, grads, n = N.loss_and_grads(params, pixels[i : i + 32].astype(np.float32), labels[i : i + 32], N.DEFAULT_SPEC)
+        N.adam_update(params, {k: g / n for k, g in grads.items()}, adam)
+        loss += own
+    assert got.history[0]["n"] == len(labels) and got.history[0]["loss"] == pytest.approx(loss / len(labels), rel=1e-3)
+    for k in N.TENSOR_NAMES:
+        np.testing.assert_allclose(got.params[k], params[k], rtol=1e-3, atol=1e-5)
+
+
 def test_resume_equals_uninterrupted(spark, sf0001, tmp_path):
     full = _fit(spark, sf0001, tmp_path, "full", epochs=5, mode="sync")
     hist = T.resume_training_after_stop(spark, sf0001, stop_epoch=3, stop_step=3, out_dir=str(tmp_path / "resumed"),
