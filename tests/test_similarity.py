@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 import bruteforce as B
+from convframe.operators.vectors import nearest_neighbors
 from convframe.plans import pixels, similarity
 
 
@@ -23,6 +24,20 @@ def test_nearest_neighbor_and_centroid(spark, sf0001):
     assert r.n_test == len(te_ids) and r.n_correct == int((pred == te_lab).sum())
 
 
+@pytest.mark.parametrize("scale", [3, 200])
+def test_nearest_neighbors_over_many_blocks_copy_no_rows(spark, scale):
+    """Near ties and random vectors are searched exactly, and no row is repeated for the blocks of the other side."""
+    rng = np.random.default_rng(scale)
+    x, y = rng.integers(0, scale, (300, 12)), rng.integers(0, scale, (700, 12))
+    queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "q long, v array<smallint>")
+    refs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(y)], "r long, v array<smallint>")
+    found = nearest_neighbors(queries, refs, "q", "r", "v", 12, q_blocks=5, r_blocks=9)
+    d = np.square(x[:, None] - y[None]).sum(axis=2)
+    assert sorted(map(tuple, found.collect())) == [(i, int(d[i].argmin()), int(d[i].min())) for i in range(300)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert "explode" not in plan and "Join Cross" in plan
+
+
 def test_near_duplicates_recall(spark, sf0001):
     ids, _, x = B.current_valid(sf0001)
     uniq = {}
