@@ -176,3 +176,23 @@ def test_sweep_rows_and_trained_model_tables(spark, sf0001, tmp_path):
     reg, w = read_saved(spark, str(tmp_path / "clf" / "model"))
     assert w.count() == 6 and reg.count() == 1
     load_model_tables(reg, w, reg.first().model_id)
+
+
+def test_adam_takes_summed_gradients():
+    rng = np.random.default_rng(3)
+    mean, summed = {"w": np.zeros(70_000)}, {"w": np.zeros(70_000)}
+    states = N.AdamState.zeros(mean), N.AdamState.zeros(summed)
+    for _ in range(3):
+        g = rng.normal(size=70_000)
+        N.adam_update(mean, {"w": g / 16}, states[0])
+        N.adam_update(summed, {"w": g}, states[1], rows=16)
+    np.testing.assert_allclose(summed["w"], mean["w"], rtol=1e-9)
+
+
+def test_forward_pass_in_small_blocks_matches_the_layers():
+    spec = N.NetworkSpec(height=9, width=8, channels=2, filters=3, hidden=5, classes=4, pool=3)
+    rng = np.random.default_rng(4)
+    params = {k: rng.normal(size=s) for k, s in spec.shapes().items()}
+    x = rng.normal(size=(2 * N.POOL_ROWS + 1, spec.input_size))
+    conv = N.conv2d(N.as_images(x, spec), params["conv_kernel"], params["conv_bias"])
+    np.testing.assert_allclose(N.forward(params, x, spec, "pooled"), N.max_pool2d(N.relu(conv), 3).reshape(len(x), -1))
