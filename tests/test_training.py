@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+
 import numpy as np
 import pytest
 
@@ -196,3 +198,16 @@ def test_forward_pass_in_small_blocks_matches_the_layers():
     x = rng.normal(size=(2 * N.POOL_ROWS + 1, spec.input_size))
     conv = N.conv2d(N.as_images(x, spec), params["conv_kernel"], params["conv_bias"])
     np.testing.assert_allclose(N.forward(params, x, spec, "pooled"), N.max_pool2d(N.relu(conv), 3).reshape(len(x), -1))
+
+
+def test_sweep_trains_side_by_side(spark, sf0001, tmp_path, monkeypatch):
+    both, fit = threading.Barrier(2, timeout=60), Trainer.fit
+
+    def fit_together(self, *args, **kwargs):
+        both.wait()
+        return fit(self, *args, **kwargs)
+
+    monkeypatch.setattr(Trainer, "fit", fit_together)
+    rows = T.hyperparameter_sweep(spark, sf0001, batch_sizes=(32,), learning_rates=(0.001, 0.0005), worker_counts=(2,),
+                                  epochs=1, out_dir=str(tmp_path / "together")).collect()
+    assert [r.learning_rate for r in rows] == [0.001, 0.0005] and all(r.train_seconds > 0 for r in rows)
