@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from convframe.operators import network as net
 from convframe.operators.reduction import tree_sum
-from convframe.operators.scoring import broadcast_model
+from convframe.operators.scoring import broadcast_model, spread_rows
 from convframe.operators.vectors import to_matrix
 from convframe.sources.images import valid_current_images
 from convframe.sources.models import load_model
@@ -49,7 +49,7 @@ def shift_robustness(spark: SparkSession, data_dir: str, model_id: int = 2, max_
                 yield np.array([len(labels)]), np.array([(c == labels).sum() for c in classes])
 
     tests = valid_current_images(spark, data_dir, ["label", "pixels"], split="test").select("label", "pixels")
-    n, correct = tree_sum(tests, count, [(1,), (len(shifts),)], np.int64)
+    n, correct = tree_sum(spread_rows(tests), count, [(1,), (len(shifts),)], np.int64)
     n_images = int(n[0])
     return spark.createDataFrame(
         [(dy, dx, n_images, int(c), 100.0 * int(c) / n_images if n_images else None) for (dy, dx), c in zip(shifts, correct, strict=True)],
