@@ -86,3 +86,10 @@ def test_label_noise_candidates(spark, sf0001):
     exp = {int(i) for i, l, a, b, c in zip(ids, lab, pred, near, conf) if a != l and b != l and c >= 0.9}
     got = {r.image_id for r in similarity.label_noise_candidates(spark, sf0001).collect()}
     assert got == exp
+
+
+def test_clustering_stores_the_activations_alone(spark, sf0001, monkeypatch):
+    stored = []
+    monkeypatch.setattr(similarity, "checkpointed", lambda df: stored.append(df.columns) or df.localCheckpoint())
+    assert similarity.cluster_hidden_activations(spark, sf0001, max_assignments=3).count()
+    assert len(stored) == 1
