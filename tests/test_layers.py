@@ -93,3 +93,14 @@ def test_utc_buckets_ignore_session_zone(spark):
         assert str(r.d) == "2026-03-02" and str(r.w) == "2026-03-02"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_reshape_restores_one_and_three_channels(spark):
+    from pyspark.sql import functions as F
+
+    from convframe.functions.columns import reshape_hwc
+
+    row = spark.range(1).select(F.sequence(F.lit(0), F.lit(23)).alias("v")).select(
+        reshape_hwc("v", 4, 6, 1).alias("one"), reshape_hwc("v", 2, 4, 3).alias("three")).first()
+    assert row.one == [[[6 * r + c] for c in range(6)] for r in range(4)]
+    assert row.three == [[[12 * r + 3 * c + i for i in range(3)] for c in range(4)] for r in range(2)]
