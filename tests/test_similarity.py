@@ -93,3 +93,9 @@ def test_clustering_stores_the_activations_alone(spark, sf0001, monkeypatch):
     monkeypatch.setattr(similarity, "checkpointed", lambda df: stored.append(df.columns) or df.localCheckpoint())
     assert similarity.cluster_hidden_activations(spark, sf0001, max_assignments=3).count()
     assert len(stored) == 1
+
+
+def test_near_duplicate_buckets_hold_no_pixels(spark, sf0001):
+    plan = similarity.near_duplicate_images(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    groups = [line for line in plan.splitlines() if "FlatMapGroupsInArrow" in line]
+    assert groups and not any("pixels" in line for line in groups)
