@@ -9,7 +9,7 @@ import pytest
 
 import bruteforce as B
 from convframe.operators import network as N
-from convframe.operators.training import TrainConfig, Trainer, prepare_training_table
+from convframe.operators.training import TrainConfig, Trainer, TrainingStopped, prepare_training_table
 from convframe.plans import training as T
 from convframe.sources.images import read_images
 
@@ -115,7 +115,7 @@ def test_blocks_and_gradient_tree_do_not_change_a_step(spark, sf0001, tmp_path,
     """Small blocks of batches, and gradients added in a tree of tasks, train as one Adam loop over the batches does."""
     monkeypatch.setattr(Trainer, "BATCHES_PER_BLOCK", 3)
     monkeypatch.setattr(Trainer, "DIRECT_WORKERS", direct)
-    got = _fit(spark, sf0001, tmp_path, f"blocks{direct}", epochs=1, num_workers=2, mode="sync")
+    got = _fit(spark, sf0001, tmp_path, f"blocks{direct}", epochs=1, num_workers=2, mode="sync", exchange_files=False)
     _, labels, pixels = B.current_valid(sf0001, "train")
     params = TrainConfig().start_weights()
     adam, loss = N.AdamState.zeros(params), 0.0
@@ -128,6 +128,22 @@ def test_blocks_and_gradient_tree_do_not_change_a_step(spark, sf0001, tmp_path,
         np.testing.assert_allclose(got.params[k], params[k], rtol=1e-3, atol=1e-5)
 
 
+@pytest.mark.parametrize("files", [True, False])
+def test_workers_share_every_update_with_and_without_files(spark, sf0001, tmp_path, monkeypatch, files):
+    """With files an epoch is one job, else each batch is one; the weights are the same, and a stopped epoch saves none."""
+    jobs, sums = [], Trainer._step_sums
+    monkeypatch.setattr(Trainer, "_step_sums", lambda self, *args: jobs.append(1) or sums(self, *args))
+    got = _fit(spark, sf0001, tmp_path, f"files{files}", epochs=1, num_workers=3, exchange_files=files)
+    one = _fit(spark, sf0001, tmp_path, f"one{files}", epochs=1, num_workers=1)
+    assert len(jobs) == (0 if files else -(-got.n_rows // 32))
+    for k in N.TENSOR_NAMES:
+        np.testing.assert_allclose(got.params[k], one.params[k], rtol=1e-3, atol=1e-5)
+    config = TrainConfig(epochs=1, exchange_files=files)
+    with pytest.raises(TrainingStopped):
+        Trainer(spark, config, str(tmp_path / "stopped")).fit(read_images(spark, sf0001, "train"), stop_at=(0, 2))
+    assert not (tmp_path / "stopped" / "checkpoints").exists()
+
+
 def test_resume_equals_uninterrupted(spark, sf0001, tmp_path):
     full = _fit(spark, sf0001, tmp_path, "full", epochs=5, mode="sync")
     hist = T.resume_training_after_stop(spark, sf0001, stop_epoch=3, stop_step=3, out_dir=str(tmp_path / "resumed"),
