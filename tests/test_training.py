@@ -227,3 +227,12 @@ def test_sweep_trains_side_by_side(spark, sf0001, tmp_path, monkeypatch):
     rows = T.hyperparameter_sweep(spark, sf0001, batch_sizes=(32,), learning_rates=(0.001, 0.0005), worker_counts=(2,),
                                   epochs=1, out_dir=str(tmp_path / "together")).collect()
     assert [r.learning_rate for r in rows] == [0.001, 0.0005] and all(r.train_seconds > 0 for r in rows)
+
+
+def _no_job_for_a_batch(*_):
+    raise AssertionError("a batch was trained as a job of its own")
+
+
+def test_fine_tuning_trains_an_epoch_as_one_job(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(Trainer, "_step_sums", _no_job_for_a_batch)
+    assert T.fine_tune_from_checkpoint(spark, sf0001, epochs=1, out_dir=str(tmp_path)).count() == 1
