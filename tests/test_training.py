@@ -236,3 +236,9 @@ def _no_job_for_a_batch(*_):
 def test_fine_tuning_trains_an_epoch_as_one_job(spark, sf0001, tmp_path, monkeypatch):
     monkeypatch.setattr(Trainer, "_step_sums", _no_job_for_a_batch)
     assert T.fine_tune_from_checkpoint(spark, sf0001, epochs=1, out_dir=str(tmp_path)).count() == 1
+
+
+def test_resumed_training_runs_an_epoch_as_one_job(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(Trainer, "_step_sums", _no_job_for_a_batch)
+    rows = T.resume_training_after_stop(spark, sf0001, stop_epoch=1, stop_step=2, epochs=2, out_dir=str(tmp_path)).collect()
+    assert [(r.epoch, r.attempt) for r in rows] == [(0, 1), (1, 2)]
