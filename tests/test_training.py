@@ -10,7 +10,7 @@ import pytest
 import bruteforce as B
 from convframe.operators import network as N
 from convframe.operators.training import TrainConfig, Trainer, TrainingStopped, prepare_training_table
-from convframe.plans import training as T
+from convframe.plans import training as T, validation
 from convframe.sources.images import read_images
 
 
@@ -242,3 +242,8 @@ def test_resumed_training_runs_an_epoch_as_one_job(spark, sf0001, tmp_path, monk
     monkeypatch.setattr(Trainer, "_step_sums", _no_job_for_a_batch)
     rows = T.resume_training_after_stop(spark, sf0001, stop_epoch=1, stop_step=2, epochs=2, out_dir=str(tmp_path)).collect()
     assert [(r.epoch, r.attempt) for r in rows] == [(0, 1), (1, 2)]
+
+
+def test_training_for_evaluation_runs_an_epoch_as_one_job(spark, sf0001, tmp_path, monkeypatch):
+    monkeypatch.setattr(Trainer, "_step_sums", _no_job_for_a_batch)
+    assert validation.train_and_evaluate(spark, sf0001, str(tmp_path), epochs=1).first().n_test > 0
