@@ -22,6 +22,7 @@ import os
 import zlib
 from collections.abc import Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -88,8 +89,7 @@ class WordEncoder(dict):
             start = end + 4 * gap
 
     def _parts(self, word: str) -> tuple[str, str]:
-        if word.isalpha() and word.isascii():
-            return word.lower(), ""
+        """A word that is not of ASCII letters alone, as those it begins with, in lower case, and the marks after them."""
         core = word.rstrip(self.MARKS)
         # Lowered first, as a capital may end in a mark of its own.
         if not core[-1:].lower().isalpha():
@@ -101,24 +101,19 @@ class WordEncoder(dict):
         if len(self) > self.LIMIT:
             self.clear()
         split = [t.replace("\n", " ").split(" ") for t in texts]
-        found = [list(map(self.get, words)) for words in split]
-        gaps, new = [], set()
-        for words, ids in zip(split, found, strict=True):
-            at = -1
-            for _ in range(ids.count(None)):
-                at = ids.index(None, at + 1)
-                new.add(words[at])
-                gaps.append((ids, at, words[at]))
-        parts = {w: self._parts(w) for w in new}
-        self._plain(sorted({p for pair in parts.values() for p in pair}.difference(self)))
+        new = set(chain.from_iterable(split)).difference(self)
+        letters = [w for w in new if w.isalpha() and w.isascii()]
+        lowered = list(map(str.lower, letters))
+        parts = {w: self._parts(w) for w in new.difference(letters)}
+        self._plain(list({*lowered, *chain.from_iterable(parts.values())}.difference(self)))
+        self.update(zip(letters, map(self.__getitem__, lowered), strict=True))
         for word, (core, marks) in parts.items():
             self[word] = self[core] + self[marks]
-        for ids, at, word in gaps:
-            ids[at] = self[word]
+        ids = [b"".join(map(self.__getitem__, words)) for words in split]
         for word in [w for w in new if len(w) > self.LONG]:
             self.pop(word, None)
-            self.pop(parts[word][0], None)
-        return list(map(b"".join, found))
+            self.pop(parts[word][0] if word in parts else word.lower(), None)
+        return ids
 
 
 @lru_cache(maxsize=1)
