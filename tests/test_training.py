@@ -207,6 +207,35 @@ def test_adam_takes_summed_gradients():
     np.testing.assert_allclose(summed["w"], mean["w"], rtol=1e-9)
 
 
+def test_adam_moments_do_not_fade_into_subnormal_numbers():
+    """Arithmetic on subnormal numbers is many times slower, and most weights see no gradient for hundreds of steps."""
+    params = {"w": np.ones(3, np.float32)}
+    adam, tiny = N.AdamState.zeros(params), np.finfo(np.float32).tiny
+    N.adam_update(params, {"w": np.array([1e-3, 1e-3, 0.0])}, adam)
+    for _ in range(1200):
+        N.adam_update(params, {"w": np.array([0.0, 1e-3, 0.0])}, adam)
+        assert not any(((a["w"] != 0) & (np.abs(a["w"]) < tiny)).any() for a in (adam.m, adam.v))
+    assert adam.m["w"][0] == 0 and adam.m["w"][1] == pytest.approx(1e-3, rel=1e-4)
+
+
+def test_gradient_of_a_block_with_inactive_inputs_matches_finite_differences():
+    spec = N.NetworkSpec(height=8, width=8, filters=4, hidden=5, classes=3)
+    rng = np.random.default_rng(5)
+    params = {k: rng.normal(size=s) for k, s in spec.shapes().items()}
+    params["conv_bias"] = np.array([-100.0, 0.1, -100.0, 0.2])
+    x, y = rng.normal(size=(6, spec.input_size)), np.arange(6) % 3
+    assert (N.forward(params, x, spec, "pooled").max(axis=0) == 0).mean() >= 0.5
+    _, _, grads, _ = N.loss_and_grads(params, x, y, spec)
+    for name, g in grads.items():
+        at = tuple(rng.integers(0, n) for n in g.shape)
+        losses = []
+        for shift in (1e-6, -1e-6):
+            moved = {k: v.copy() for k, v in params.items()}
+            moved[name][at] += shift
+            losses.append(N.loss_and_grads(moved, x, y, spec)[0])
+        assert g[at] == pytest.approx((losses[0] - losses[1]) / 2e-6, rel=1e-4, abs=1e-6)
+
+
 def test_forward_pass_in_small_blocks_matches_the_layers():
     spec = N.NetworkSpec(height=9, width=8, channels=2, filters=3, hidden=5, classes=4, pool=3)
     rng = np.random.default_rng(4)
