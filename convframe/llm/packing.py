@@ -19,13 +19,16 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
+from array import array
 from collections.abc import Sequence
 from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,7 +49,9 @@ class WordEncoder(dict):
 
     LIMIT = 800_000
     LONG = 64
-    MARKS = ".,;:!?"
+    MARKS = ".,;:!?#$%&*"
+    #: Letters that stay the same letter whatever stands beside them.
+    LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
     #: A control character whose single id separates words that are encoded together.
     BREAK = "\x1e"
 
@@ -56,38 +61,38 @@ class WordEncoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.breaks = self._ids(self.BREAK)
-        self.closing = None
-        if suffix := json.loads(tokenizer_json)["model"].get("end_of_word_suffix"):
-            self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
-            self.closing[[i for token, i in self.tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        # Where whole words are the model's input, it can be asked for words of such letters alone.
+        whole = json.loads(tokenizer_json)["model"].get("end_of_word_suffix")
+        self.model = self.tokenizer.model if whole else None
+        self.inputs = {ord(c): self._input(c) for c in map(chr, range(256)) if whole and self.LETTERS.fullmatch(c)}
+
+    def _input(self, letter: str) -> str:
+        """What the model gets to see of a letter."""
+        normal, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        letter = normal.normalize_str(letter) if normal else letter
+        return "".join(part for part, _ in split.pre_tokenize_str(letter)) if split else letter
 
     def _ids(self, text: str) -> list[int]:
         # The fast form leaves out the places of tokens in the text.
         return self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _plain(self, words: list[str]) -> None:
-        """Encode words as they are, thousands at a time where their ends can be told apart."""
-        letters = [w for w in words if w.isascii() and w.isalpha()] if self.closing is not None else []
+        """Encode words as they are, those of other characters thousands at a time where their ends can be told apart."""
+        letters = [w for w in words if self.LETTERS.fullmatch(w)] if self.model is not None else []
         others = set(words).difference(letters)
         together = [w for w in others if len(self.breaks) == 1 and self.BREAK not in w]
-        for low in range(0, len(letters), 5000):
-            part = letters[low : low + 5000]
-            ids = np.array(self._ids(" ".join(part)), "<u4")
-            # Each word is one run of letters, and only its last token is of the kind that ends a run.
-            self._keep(part, ids, np.flatnonzero(self.closing[ids]) + 1, 0)
+        for word in letters:
+            self[word] = array("I", [token.id for token in self.model.tokenize(word.translate(self.inputs))]).tobytes()
         for low in range(0, len(together), 5000):
             part = together[low : low + 5000]
             ids = np.array(self._ids(f" {self.BREAK} ".join([*part, ""])), "<u4")
-            self._keep(part, ids, np.flatnonzero(ids == self.breaks[0]), 1)
+            packed, start = ids.tobytes(), 0
+            for word, end in zip(part, (4 * np.flatnonzero(ids == self.breaks[0])).tolist(), strict=True):
+                self[word] = packed[start:end]
+                start = end + 4
         for word in others.difference(together):
             self[word] = np.array(self._ids(word), "<u4").tobytes()
 
-    def _keep(self, words: list[str], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
-        packed, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist(), strict=True):
-            self[word] = packed[start:end]
-            start = end + 4 * gap
-
     def _parts(self, word: str) -> tuple[str, str]:
         """A word that is not of ASCII letters alone, as those it begins with, in lower case, and the marks after them."""
         core = word.rstrip(self.MARKS)
@@ -96,24 +101,31 @@ class WordEncoder(dict):
             core = word
         return core.lower() if core.isascii() and core.isalpha() else core, word[len(core) :]
 
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str] | pa.Array) -> list[bytes]:
         """The ids of each text."""
         if len(self) > self.LIMIT:
             self.clear()
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = set(chain.from_iterable(split)).difference(self)
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
+        words = split.flatten().dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in distinct if w not in self]
         letters = [w for w in new if w.isalpha() and w.isascii()]
         lowered = list(map(str.lower, letters))
-        parts = {w: self._parts(w) for w in new.difference(letters)}
-        self._plain(list({*lowered, *chain.from_iterable(parts.values())}.difference(self)))
+        parts = {w: self._parts(w) for w in set(new).difference(letters)}
+        self._plain([w for w in {*lowered, *chain.from_iterable(parts.values())} if w not in self])
         self.update(zip(letters, map(self.__getitem__, lowered), strict=True))
         for word, (core, marks) in parts.items():
             self[word] = self[core] + self[marks]
-        ids = [b"".join(map(self.__getitem__, words)) for words in split]
+        # Each distinct word is looked up once; its ids are then copied to all its places.
+        ids = pa.array(map(self.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(words.indices)
         for word in [w for w in new if len(w) > self.LONG]:
             self.pop(word, None)
             self.pop(parts[word][0] if word in parts else word.lower(), None)
-        return ids
+        starts = np.frombuffer(ids.buffers()[1], np.int64)[: len(ids) + 1]
+        ends = starts[np.cumsum(pc.list_value_length(split).to_numpy())].tolist()
+        packed = memoryview(ids.buffers()[2] or b"")
+        return [bytes(packed[low:high]) for low, high in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=1)
@@ -141,9 +153,9 @@ def tokenize_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id:
     def cut(batch: pa.RecordBatch) -> dict:
         encoder = word_encoder(vocabulary.value)
         rows, pieces = [], []
-        texts = [t or "" for t in batch.column(1).to_pylist()]
+        texts = pc.fill_null(batch.column(1), "")
         for low in range(0, len(texts), 1000):
-            for row, ids in enumerate(encoder.encode(texts[low : low + 1000]), low):
+            for row, ids in enumerate(encoder.encode(texts.slice(low, 1000)), low):
                 ids += last
                 for at in range(0, len(ids), 4 * capacity):
                     rows.append(row)

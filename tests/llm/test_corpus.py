@@ -113,6 +113,19 @@ def test_words_encode_like_whole_texts(tokenizer_path):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text, add_special_tokens=False).ids, text
 
 
+def test_words_of_latin_letters_go_straight_to_the_model(tokenizer_path, monkeypatch):
+    from tokenizers import Tokenizer
+
+    with open(tokenizer_path, encoding="utf-8") as f:
+        encoder = packing.WordEncoder(f.read())
+    whole, ids = [], encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda text: whole.append(text) or ids(text))
+    text = "Garçon Füße*** ÜBER the$$$ ÿ, Æon.### end"
+    assert np.frombuffer(encoder.encode([text])[0], "<u4").tolist() == Tokenizer.from_file(tokenizer_path).encode(
+        text, add_special_tokens=False).ids
+    assert not any(c.isalpha() for c in "".join(whole))
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_every_capacity_binds(rule):
     lengths = np.sort(np.random.default_rng(1).integers(1, 100, 400))[::-1]
