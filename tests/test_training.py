@@ -218,6 +218,41 @@ def test_adam_moments_do_not_fade_into_subnormal_numbers():
     assert adam.m["w"][0] == 0 and adam.m["w"][1] == pytest.approx(1e-3, rel=1e-4)
 
 
+@pytest.mark.parametrize("beta2", [0.999, 0.9])
+def test_rows_that_wait_for_a_gradient_end_where_adam_moves_them(beta2):
+    """Some rows wait for one step, some for hundreds; for tiny gradients epsilon counts. A wait moves a weight by up to 0.03."""
+    rng = np.random.default_rng(6)
+    start = {"hidden_kernel": rng.normal(size=(40, 3)), "hidden_bias": np.zeros(3)}
+    plain, waiting = ({k: v.copy() for k, v in start.items()} for _ in range(2))
+    states = N.AdamState.zeros(plain), N.AdamState.zeros(waiting)
+    idle = N.IdleRowsAdam(waiting, states[1], beta2=beta2)
+    chance, scale = np.geomspace(0.002, 1, 40), 10.0 ** rng.integers(-8, 1, (40, 3))
+    for _ in range(N.FADE_STEPS + 150):
+        active = np.flatnonzero(rng.random(40) < chance)
+        grads = {"hidden_kernel": np.zeros((40, 3)), "hidden_bias": rng.normal(size=3)}
+        grads["hidden_kernel"][active] = rng.normal(size=(len(active), 3)) * scale[active]
+        idle.refresh(active)
+        np.testing.assert_allclose(waiting["hidden_kernel"][active], plain["hidden_kernel"][active], rtol=0, atol=3e-7)
+        N.adam_update(plain, grads, states[0], beta2=beta2)
+        idle.step(grads | {"hidden_kernel": grads["hidden_kernel"][active]}, active)
+    idle.settle()
+    for k in start:
+        np.testing.assert_allclose(waiting[k], plain[k], rtol=0, atol=3e-7)
+        np.testing.assert_allclose(states[1].m[k], states[0].m[k], rtol=1e-6, atol=1e-20)
+        np.testing.assert_allclose(states[1].v[k], states[0].v[k], rtol=1e-6, atol=1e-20)
+
+
+def test_a_step_leaves_rows_without_gradient_alone():
+    params = {"hidden_kernel": np.ones((3, 2), np.float32)}
+    idle = N.IdleRowsAdam(params, N.AdamState.zeros(params))
+    idle.step({"hidden_kernel": np.ones((3, 2), np.float32)}, np.arange(3))
+    before = params["hidden_kernel"].copy()
+    idle.step({"hidden_kernel": np.ones((1, 2), np.float32)}, np.array([1]))
+    assert (params["hidden_kernel"] == before).all(axis=1).tolist() == [True, False, True]
+    idle.settle()
+    assert (params["hidden_kernel"] < before).all()
+
+
 def test_gradient_of_a_block_with_inactive_inputs_matches_finite_differences():
     spec = N.NetworkSpec(height=8, width=8, filters=4, hidden=5, classes=3)
     rng = np.random.default_rng(5)
