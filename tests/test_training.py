@@ -242,6 +242,27 @@ def test_rows_that_wait_for_a_gradient_end_where_adam_moves_them(beta2):
         np.testing.assert_allclose(states[1].v[k], states[0].v[k], rtol=1e-6, atol=1e-20)
 
 
+def test_training_goes_on_from_a_checkpoint_as_if_it_had_not_stopped():
+    """A checkpoint holds settled weights and moments, so rows that waited before it end where they would have."""
+    rng = np.random.default_rng(8)
+    whole = {"hidden_kernel": rng.normal(size=(30, 4))}
+    state = N.AdamState.zeros(whole)
+    plain, plain_state = {"hidden_kernel": whole["hidden_kernel"].copy()}, N.AdamState.zeros(whole)
+    for _ in range(2):
+        # Each epoch starts anew from what the one before has saved.
+        idle = N.IdleRowsAdam(whole, state)
+        for _ in range(70):
+            active = np.flatnonzero(rng.random(30) < 0.2)
+            grad = np.zeros((30, 4))
+            grad[active] = rng.normal(size=(len(active), 4))
+            idle.step({"hidden_kernel": grad[active]}, active)
+            N.adam_update(plain, {"hidden_kernel": grad}, plain_state)
+        idle.settle()
+        assert state.t == plain_state.t
+        np.testing.assert_allclose(whole["hidden_kernel"], plain["hidden_kernel"], rtol=0, atol=3e-7)
+        np.testing.assert_allclose(state.m["hidden_kernel"], plain_state.m["hidden_kernel"], rtol=1e-6, atol=1e-20)
+
+
 def test_a_step_leaves_rows_without_gradient_alone():
     params = {"hidden_kernel": np.ones((3, 2), np.float32)}
     idle = N.IdleRowsAdam(params, N.AdamState.zeros(params))
